@@ -62,9 +62,11 @@ def within_seconds(ranked: DataFrame, as_of: dt.datetime | None, seconds: int =
         qualifies = F.lit(False)
     else:
         qualifies = F.coalesce(F.col("event_time") >= F.lit(as_of - dt.timedelta(seconds=seconds)), F.lit(False))
-    flagged = ranked.withColumn("_q", qualifies)
-    any_recent = F.max(F.col("_q").cast("int")).over(Window.partitionBy()) == 1
-    return flagged.where(F.when(any_recent, F.col("_q")).otherwise(F.col("rank") <= fallback)).drop("_q")
+    flagged = ranked.withColumn("_q", qualifies).withColumn(
+        "_any", F.max(F.col("_q").cast("int")).over(Window.partitionBy()) == 1
+    )
+    keep = F.when(F.col("_any"), F.col("_q")).otherwise(F.col("rank") <= fallback)
+    return flagged.where(keep).drop("_q", "_any")
 
 
 def ordered_activity(ranked: DataFrame) -> DataFrame:
