@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -32,7 +35,8 @@ def _norm(value):
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(value.tolist())
+        plain = value.tolist()
+        return tuple(plain) if isinstance(plain, list) else _norm(plain)
     if isinstance(value, (list, tuple)):
         return tuple(value)
     try:
