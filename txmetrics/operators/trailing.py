@@ -11,7 +11,9 @@ from txmetrics.functions.columns import mean_from_cents
 from txmetrics.functions.schema import HORIZONS
 
 
-def trailing_metrics(legs: DataFrame, as_of: dt.datetime, horizons: dict[str, int] = HORIZONS) -> DataFrame:
+def trailing_metrics(
+    legs: DataFrame, as_of: dt.datetime, horizons: dict[str, int] = HORIZONS, with_cents: bool = False
+) -> DataFrame:
     """Per user and direction, count, mean and exact distinct counterparties per horizon.
 
     A leg is in horizon ``h`` when ``as_of - h < event_time <= as_of``.  The
@@ -54,4 +56,6 @@ def trailing_metrics(legs: DataFrame, as_of: dt.datetime, horizons: dict[str, in
             mean_from_cents(f"s_{label}", f"c_{label}").alias(f"avg_{label}"),
             F.col(f"d_{label}").cast("long").alias(f"distinct_{label}"),
         ]
+        if with_cents:
+            out.append(F.col(f"s_{label}").alias(f"cents_{label}"))
     return keys.select(*out)
