@@ -186,15 +186,22 @@ keys AS (
     SELECT DISTINCT user_id, direction, w FROM expanded
     UNION
     SELECT DISTINCT user_id, direction, w + 1 FROM expanded
+),
+gained AS (
+    SELECT c.user_id, c.direction, c.w, list(c.counterparty_id ORDER BY c.counterparty_id) AS ids
+    FROM expanded c ANTI JOIN expanded p
+      ON p.user_id = c.user_id AND p.direction = c.direction AND p.w = c.w - 1 AND p.counterparty_id = c.counterparty_id
+    GROUP BY c.user_id, c.direction, c.w
+),
+lost AS (
+    SELECT p.user_id, p.direction, p.w + 1 AS w, list(p.counterparty_id ORDER BY p.counterparty_id) AS ids
+    FROM expanded p ANTI JOIN expanded c
+      ON c.user_id = p.user_id AND c.direction = p.direction AND c.w = p.w + 1 AND c.counterparty_id = p.counterparty_id
+    GROUP BY p.user_id, p.direction, p.w
 )
 SELECT k.user_id, k.direction, to_timestamp(k.w * 1800) AS window_start,
-    coalesce((SELECT list(c.counterparty_id ORDER BY c.counterparty_id) FROM expanded c
-              WHERE c.user_id = k.user_id AND c.direction = k.direction AND c.w = k.w
-                AND NOT EXISTS (SELECT 1 FROM expanded p WHERE p.user_id = k.user_id AND p.direction = k.direction
-                                AND p.w = k.w - 1 AND p.counterparty_id = c.counterparty_id)), []) AS gained,
-    coalesce((SELECT list(p.counterparty_id ORDER BY p.counterparty_id) FROM expanded p
-              WHERE p.user_id = k.user_id AND p.direction = k.direction AND p.w = k.w - 1
-                AND NOT EXISTS (SELECT 1 FROM expanded c WHERE c.user_id = k.user_id AND c.direction = k.direction
-                                AND c.w = k.w AND c.counterparty_id = p.counterparty_id)), []) AS lost
+       coalesce(g.ids, CAST([] AS VARCHAR[])) AS gained, coalesce(l.ids, CAST([] AS VARCHAR[])) AS lost
 FROM keys k
+LEFT JOIN gained g ON g.user_id = k.user_id AND g.direction = k.direction AND g.w = k.w
+LEFT JOIN lost l ON l.user_id = k.user_id AND l.direction = k.direction AND l.w = k.w
 """
