@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,key", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, key, folder):
+def test_matches_sql(spark, data_root, name, key, folder):
     tables = f"{data_root}/{folder}"
     job = getattr(activity, name)
     sql = getattr(activity, f"{name.upper()}_SQL")

@@ -129,7 +129,7 @@ def test_encode_round_trips_through_decode(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_attach_banks_matches_reference_sql(spark, data_root, folder):
+def test_attach_banks_matches_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     assert_same(jobs.attach_banks(spark, tables), duckdb_result(tables, jobs.ATTACH_BANKS_SQL))
 

@@ -90,7 +90,7 @@ def analyst_dashboard(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL.
+# The same results in DuckDB SQL.
 
 _LABEL_SPECS = "VALUES ('3h', 1800, 10800), ('7d', 3600, 604800), ('3w', 21600, 1814400), ('3mo', 86400, 7776000)"
 

@@ -1,8 +1,7 @@
-"""Shared fragments of the DuckDB reference queries.
+"""Shared fragments of the DuckDB statements of each job's result.
 
-The reference queries state each result in plain SQL over the tables
-registered as views under their own names; tests compare the Spark jobs
-with them.
+The statements give each result in plain SQL over the tables registered
+as views under their own names; tests compare the Spark jobs with them.
 """
 
 # Finite amounts.  Tested on the number's text, because a NaN with its sign
