@@ -40,10 +40,23 @@ class Trigger:
         return writer.trigger(availableNow=True)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str, trigger: Trigger, name: str) -> StreamingQuery:
     return trigger.apply(writer.option("checkpointLocation", checkpoint).queryName(name)).start()
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, on local disk, instead of the executor heap.
+
+    Sliding windows put each leg into many windows, so their state is large;
+    the heap-backed default store would hold every version of it in memory.
+    A query records its state provider in its checkpoint at the first run.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -168,6 +181,7 @@ def start_lifetime_stream(spark: SparkSession, source: TopicSource, root: str, t
     result independent of how the stream is cut into batches.
     """
     store = SnapshotStore(spark, f"{root}/snapshots")
+    use_rocksdb_state(spark)
     legs = metric_legs(wire.to_transfers(wire.decode(read_stream(spark, source))))
     edges = legs.groupBy("user_id", "direction", "counterparty_id").agg(
         F.count(F.lit(1)).alias("tx_count"),
@@ -193,9 +207,11 @@ def start_watermarked_windows(spark: SparkSession, source: TopicSource, root: st
     Each batch's updated windows are written under ``root/updates/batch=n``;
     :func:`current_windows` keeps the latest update per window.  Events later
     than the watermark are dropped from windows that have closed, as the
-    watermark promises.  Distinct counterparties are HyperLogLog++ estimates,
-    the distinct aggregate streaming state supports.
+    watermark promises.  Distinct counterparties are HyperLogLog++ estimates
+    at Spark's default 5% precision, the distinct aggregate streaming state
+    supports; state lives in RocksDB because every leg sits in many windows.
     """
+    use_rocksdb_state(spark)
     transfers = wire.to_transfers(wire.decode(read_stream(spark, source)))
     legs = metric_legs(transfers).where(F.col("event_time").isNotNull())
     agg = (
@@ -204,7 +220,7 @@ def start_watermarked_windows(spark: SparkSession, source: TopicSource, root: st
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
             F.sum("amount_cents").alias("total_cents"),
-            F.approx_count_distinct("counterparty_id", 0.02).alias("distinct_counterparties"),
+            F.approx_count_distinct("counterparty_id").alias("distinct_counterparties"),
         )
         .select(
             "user_id",
