@@ -11,6 +11,16 @@ from txmetrics.functions.columns import mean_from_cents
 from txmetrics.functions.schema import HORIZONS
 
 
+def within_widest(transfers: DataFrame, as_of: dt.datetime, horizons: dict[str, int] = HORIZONS) -> DataFrame:
+    """Transfers inside the widest horizon, filtered before legs are made.
+
+    Applied to the stored transfers, the time range becomes a Parquet
+    pushed filter; applied after the leg generator it could not be.
+    """
+    lower = as_of - dt.timedelta(seconds=max(horizons.values()))
+    return transfers.where((F.col("event_time") > F.lit(lower)) & (F.col("event_time") <= F.lit(as_of)))
+
+
 def trailing_metrics(
     legs: DataFrame, as_of: dt.datetime, horizons: dict[str, int] = HORIZONS, with_cents: bool = False
 ) -> DataFrame:

@@ -86,51 +86,38 @@ def window_segments(panes: DataFrame, n: int, keep_empty: bool = False) -> DataF
     ``keep_empty``; an empty run always follows a non-empty one, and the
     key's final empty run has no ``last_window``.
     """
-    totals = panes.groupBy(*KEY, "pane").agg(
-        F.sum("tx_count").alias("c"), F.sum("total_cents").alias("s")
-    )
-    metric_events = totals.select(
+    # One pass over each counterparty's panes yields every event: the pane's
+    # count and cents enter at its first window and leave after its last,
+    # and a pane that opens or closes an island of windows containing the
+    # counterparty moves the distinct count.  A single branch keeps the
+    # input to one scan and one shuffle.
+    order = Window.partitionBy("user_id", "direction", "counterparty_id").orderBy("pane")
+    gap_before = F.col("pane") - F.lag("pane").over(order)
+    gap_after = F.lead("pane").over(order) - F.col("pane")
+    opens = F.when(gap_before.isNull() | (gap_before > n), 1).otherwise(0).cast("long")
+    closes = F.when(gap_after.isNull() | (gap_after > n), 1).otherwise(0).cast("long")
+    marked = panes.select(*KEY, "pane", "tx_count", "total_cents", opens.alias("opens"), closes.alias("closes"))
+    all_events = marked.select(
         *KEY,
         F.inline(
             F.array(
                 F.struct(
                     (F.col("pane") - (n - 1)).alias("idx"),
-                    F.col("c").alias("dc"),
-                    F.col("s").alias("ds"),
-                    F.lit(0).cast("long").alias("dd"),
+                    F.col("tx_count").alias("dc"),
+                    F.col("total_cents").alias("ds"),
+                    F.col("opens").alias("dd"),
                 ),
                 F.struct(
                     (F.col("pane") + 1).alias("idx"),
-                    (-F.col("c")).alias("dc"),
-                    (-F.col("s")).alias("ds"),
-                    F.lit(0).cast("long").alias("dd"),
-                ),
-            )
-        ),
-    )
-    islands = counterparty_islands(panes, n)
-    distinct_events = islands.select(
-        *KEY,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("first_window").alias("idx"),
-                    F.lit(0).cast("long").alias("dc"),
-                    F.lit(0).cast("long").alias("ds"),
-                    F.lit(1).cast("long").alias("dd"),
-                ),
-                F.struct(
-                    (F.col("last_window") + 1).alias("idx"),
-                    F.lit(0).cast("long").alias("dc"),
-                    F.lit(0).cast("long").alias("ds"),
-                    F.lit(-1).cast("long").alias("dd"),
+                    (-F.col("tx_count")).alias("dc"),
+                    (-F.col("total_cents")).alias("ds"),
+                    (-F.col("closes")).alias("dd"),
                 ),
             )
         ),
     )
     events = (
-        metric_events.unionByName(distinct_events)
-        .groupBy(*KEY, "idx")
+        all_events.groupBy(*KEY, "idx")
         .agg(F.sum("dc").alias("dc"), F.sum("ds").alias("ds"), F.sum("dd").alias("dd"))
     )
     order = Window.partitionBy(*KEY).orderBy("idx")

@@ -18,6 +18,7 @@ from txmetrics.operators import windows as win
 from txmetrics.operators.legs import metric_legs, user_legs as to_legs
 from txmetrics.operators.recent import latest_event_time
 from txmetrics.operators.trailing import trailing_metrics as trailing
+from txmetrics.operators.trailing import within_widest
 from txmetrics.plans.sql import METRIC_LEGS_CTE, sliding_window_sql
 from txmetrics.sources.tables import read_history
 
@@ -141,7 +142,7 @@ def trailing_metrics(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     """Count, mean and distinct counterparties over the true trailing horizons."""
     history = read_history(spark, tables_dir)
     as_of = as_of or latest_event_time(history)
-    return trailing(metric_legs(history), as_of, HORIZONS)
+    return trailing(metric_legs(within_widest(history, as_of)), as_of, HORIZONS)
 
 
 TRAILING_METRICS_SQL = f"""
