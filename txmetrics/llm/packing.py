@@ -16,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics.llm.order import with_total_before
 from txmetrics.llm.storage import checkpointed
 from txmetrics.llm.tokens import encoder, vocabulary_path
 from txmetrics.sources.tables import table_path
@@ -92,20 +93,6 @@ def tokenized(text: Column, path: str) -> Column:
     return encode(text)
 
 
-def _with_starts(sizes: DataFrame) -> DataFrame:
-    """``row_id``, ``begins``: the ids before each document in curve order.
-
-    A range sort deals the documents out, ties by ``row_id``, so that many
-    documents at one place are spread too; sums over the parts are added to
-    running sums within them.
-    """
-    dealt = checkpointed(sizes.repartitionByRange("place", "row_id").select("*", F.spark_partition_id().alias("part")))
-    parts = dealt.groupBy("part").agg(F.sum("n").alias("total"))
-    before = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))  # one row a part
-    inner = F.sum("n").over(Window.partitionBy("part").orderBy("place", "row_id")) - F.col("n")
-    return dealt.withColumn("inner", inner).join(F.broadcast(before), "part").select("row_id", (F.col("inner") + F.col("before")).alias("begins"))
-
-
 def cuts(total: int, length: int) -> tuple[int, np.ndarray]:
     """Where the full sequences end, and the ends of the sequences that share the tail, in powers of two."""
     full = total - total % length
@@ -122,7 +109,9 @@ def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> Dat
     encoded = docs.select("doc_id", tokenized(F.col("text"), vocabulary).alias("t"))
     encoded = checkpointed(encoded.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "t.*"))
     full, tail = cuts(encoded.agg(F.sum("n")).first()[0] or 0, length)
-    placed = encoded.select("row_id", "doc_id", "ids", "n").join(_with_starts(encoded.select("row_id", "n", "place")), "row_id")
+    # Ties at one place are split by row_id, so that many documents there are spread too.
+    begins = with_total_before(encoded.select("row_id", "n", "place"), ["place", "row_id"], F.col("n"), "begins").select("row_id", "begins")
+    placed = encoded.select("row_id", "doc_id", "ids", "n").join(begins, "row_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
