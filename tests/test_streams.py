@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,8 +104,8 @@ def test_snapshots_stay_at_the_last_committed_version(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = SnapshotStore(spark, root)
     assert store.read("t", schema="x long").count() == 0
-    store.write({"t": spark.range(3)}, version=1)
-    store.write({"t": spark.range(5)}, version=2)
+    store.write({"t": spark.range(3)})
+    store.write({"t": spark.range(5)})
     store.write_table(3, "t", spark.range(7))
     assert store.read("t").count() == 5
 
@@ -123,6 +124,40 @@ def test_backfill_adds_each_record_once(spark, sf001):
     assert history.read().count() == read_history(spark, sf001).count() + added
 
 
+def test_backfill_finishes_an_interrupted_plan_before_newer_records(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_raw_records(spark, sf001)
+    history = HistoryTable(spark, f"{root}/history")
+    half = records.agg(F.expr("percentile_approx(offset, 0.5)")).first()[0]
+    append = history.append
+
+    def append_and_fail(transfers, segment):
+        append(transfers, segment)
+        raise OSError("lost after the append")
+
+    monkeypatch.setattr(history, "append", append_and_fail)
+    with pytest.raises(OSError):
+        inc.backfill(spark, records.where(F.col("offset") <= half), history, root)
+    monkeypatch.undo()
+    inc.backfill(spark, records, history, root)
+    assert history.read().count() == wire.decode(records).count()
+    assert inc.backfill(spark, records, history, root) == 0
+
+
+def test_a_batch_that_runs_again_after_its_commit_changes_nothing(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = _split_topic(spark, sf001, parts=2)
+    jobs.start_recent_tables(spark, source, root)
+    store = SnapshotStore(spark, f"{root}/snapshots")
+    version, rows = store.latest_version(), _rows(store.read("recent_users"))
+    last = max((p for p in Path(f"{root}/_checkpoint/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for path in (last, last.with_name(f".{last.name}.crc")):  # the query then believes that its last batch is open
+        path.unlink(missing_ok=True)
+    jobs.start_recent_tables(spark, source, root)
+    assert store.latest_version() == version == 1
+    assert _rows(store.read("recent_users")) == rows
+
+
 def test_late_window_revision_matches_full_recomputation(spark, sf001):
     from txmetrics.functions.schema import WINDOW_SPECS
     from txmetrics.operators.legs import metric_legs

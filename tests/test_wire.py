@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_result
+from txmetrics.functions.columns import parse_event_time
 from txmetrics.functions.schema import RAW_RECORD_SCHEMA
 from txmetrics.operators import wire
 from txmetrics.plans import wire as jobs
+from txmetrics.sources.tables import read_history
 
 FIELDS = ["msg_entity", "app_type", "send_entity", "receive_entity", "send_id", "receive_id", "amount", "date", "tx_type", "tx_id"]
 
@@ -90,6 +92,12 @@ def test_decoding_cases(spark):
         b'{"receive_id": "b", "amount": 1}': "missing_send_id",
         b'[{"send_id": "a", "receive_id": "b", "amount": 1}]': "malformed",
         b'{"send_id": "a", "rec': "malformed",
+        b'{"send_id": "a", "receive_id": "b", "amount": 1} trailing': "malformed",
+        b'{"send_id": "a", "receive_id": "b", "amount": 1}{"x":1}': "malformed",
+        b'{"send_id": "a", "receive_id": "b", "amount": 1},': "malformed",
+        b'{"send_id": "a", "receive_id": "b", "amount": 1},"x":1': "malformed",
+        b"{'send_id': 'a', 'receive_id': 'b', 'amount': 1}": "malformed",
+        b' {"send_id": "a", "receive_id": "b", "amount": 1} ': None,
         b"": "malformed",
         b"\xc3\x28": "malformed",
         None: "null_value",
@@ -104,6 +112,20 @@ def test_decoding_cases(spark):
     assert got[3].event_time is None
 
 
+def test_event_time_needs_a_full_date_and_an_offset(spark):
+    # Made-up date texts.
+    texts = ["2024-07-01T10:00:00Z", "2024-07-01T10:00:00+05:30", "10:00:00Z", "2024", "2024-07-01", "2024-07-01T10:00:00", "2024-07-01T10:00:00 Europe/Paris"]
+    got = spark.createDataFrame([(t,) for t in texts], "date string").select(parse_event_time("date").alias("t")).collect()
+    assert [r.t for r in got] == [dt.datetime(2024, 7, 1, 10), dt.datetime(2024, 7, 1, 4, 30)] + [None] * 5
+
+
+def test_derived_ids_do_not_follow_the_banks(spark, sf001):
+    history = read_history(spark, sf001).where("tx_id IS NULL")
+    other = wire.with_stable_ids(history).withColumn("send_entity", F.lit("bank_Z"))
+    ids = lambda df: sorted(r.tx_id for r in df.collect())
+    assert ids(other) == ids(wire.with_stable_ids(history)) and all(i[14] == "5" and i[19] in "89ab" for i in ids(other))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_encode_round_trips_through_decode(spark, data_root, folder):
     tables = f"{data_root}/{folder}"

@@ -1,61 +1 @@
-"""Column expressions and schemas used across the package."""
-
-from txmetrics.functions.columns import (
-    cents,
-    epoch_micros,
-    format_utc,
-    from_cents,
-    is_finite,
-    mean_from_cents,
-    parse_event_time,
-    rounded_mean_from_cents,
-    slide_index,
-    utc_day,
-    utc_hour,
-    utc_hour_start,
-)
-from txmetrics.functions.schema import (
-    ACTIVITY_COLUMNS,
-    DECODED_COLUMNS,
-    HORIZONS,
-    LEG_COLUMNS,
-    LIFETIME_COLUMNS,
-    MESSAGE_FIELDS,
-    MESSAGE_SCHEMA,
-    RATE_UNITS,
-    RAW_RECORD_SCHEMA,
-    TRANSFER_COLUMNS,
-    TRANSFER_SCHEMA,
-    WINDOW_METRIC_COLUMNS,
-    WINDOW_SPECS,
-    WindowSpec,
-)
-
-__all__ = [
-    "ACTIVITY_COLUMNS",
-    "DECODED_COLUMNS",
-    "HORIZONS",
-    "LEG_COLUMNS",
-    "LIFETIME_COLUMNS",
-    "MESSAGE_FIELDS",
-    "MESSAGE_SCHEMA",
-    "RATE_UNITS",
-    "RAW_RECORD_SCHEMA",
-    "TRANSFER_COLUMNS",
-    "TRANSFER_SCHEMA",
-    "WINDOW_METRIC_COLUMNS",
-    "WINDOW_SPECS",
-    "WindowSpec",
-    "cents",
-    "epoch_micros",
-    "format_utc",
-    "from_cents",
-    "is_finite",
-    "mean_from_cents",
-    "parse_event_time",
-    "rounded_mean_from_cents",
-    "slide_index",
-    "utc_day",
-    "utc_hour",
-    "utc_hour_start",
-]
+"""Schemas and column helpers shared by all operators."""

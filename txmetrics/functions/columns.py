@@ -66,10 +66,6 @@ def slide_index(ts: str | Column, slide_seconds: int) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(slide_seconds * MICROS_PER_SECOND)).cast("long")
 
 
-def timestamp_of_seconds(seconds: str | Column) -> Column:
-    return F.timestamp_seconds(col(seconds))
-
-
 def utc_hour(ts: str | Column) -> Column:
     """Hour of day in UTC, whatever the session time zone."""
     secs = F.floor(epoch_micros(ts) / F.lit(MICROS_PER_SECOND))
@@ -96,8 +92,9 @@ def format_utc(ts: str | Column) -> Column:
 def parse_event_time(date: str | Column) -> Column:
     """Event time from the message's ``date`` text, NULL when unparsable.
 
-    Accepts ISO-8601 with ``Z`` or a ``±hh:mm`` offset and converts to UTC.
-    Text without an offset is read in the session time zone, which the
-    pipeline runs in UTC.
+    Accepts only a full ISO-8601 date and time with ``Z`` or a ``±hh:mm``
+    offset and converts to UTC.  A time without a date would otherwise get
+    the day on which the job runs.
     """
-    return F.try_to_timestamp(col(date))
+    full = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+    return F.when(col(date).rlike(full), F.try_to_timestamp(col(date)))

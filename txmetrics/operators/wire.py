@@ -14,7 +14,7 @@ _TYPED = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(CORRUPT, T.St
 # A second, lenient reading in which every field is text: it tells a
 # well-formed object whose amount is not a number from broken JSON.
 _LENIENT = T.StructType([T.StructField("amount", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 REASONS = ["null_value", "malformed", "missing_send_id", "missing_receive_id", "missing_amount", "non_finite_amount"]
 
@@ -25,6 +25,12 @@ def _parsed(records: DataFrame) -> DataFrame:
     return records.select("*", typed.alias("m"))
 
 
+def _single_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else: it must fit between two marks of an outer object."""
+    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.array_sort(F.map_keys(outer)) == F.array(F.lit("end"), F.lit("value")), F.lit(False))
+
+
 def _reason() -> Column:
     """First rejection reason that applies, NULL for an accepted record."""
     m = F.col("m")
@@ -40,7 +46,7 @@ def _reason() -> Column:
     amount = m["amount"]
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(F.col("value")) | ~well_formed, F.lit("malformed"))
+        .when(~F.is_valid_utf8(F.col("value")) | ~well_formed | ~_single_value(text), F.lit("malformed"))
         .when(m["send_id"].isNull(), F.lit("missing_send_id"))
         .when(m["receive_id"].isNull(), F.lit("missing_receive_id"))
         .when(amount.isNull(), F.lit("missing_amount"))
@@ -51,8 +57,8 @@ def _reason() -> Column:
 def classify(records: DataFrame) -> DataFrame:
     """Raw records with the decoded message fields, ``event_time`` and ``reason``.
 
-    One JSON parse per record; the lenient second parse runs only for the
-    few records whose typed parse reported a problem.
+    The lenient parse runs only for the few records whose typed parse
+    reported a problem.
     """
     parsed = _parsed(records).withColumn("reason", _reason())
     fields = [F.col(f"m.{name}").alias(name) for name in MESSAGE_FIELDS]
@@ -98,22 +104,26 @@ def derived_tx_id(*columns: str) -> Column:
         F.substring(digest, 1, 8),
         F.substring(digest, 9, 4),
         F.concat(F.lit("5"), F.substring(digest, 14, 3)),
-        F.substring(digest, 17, 4),
+        F.concat(F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab"), F.substring(digest, 18, 3)),
         F.substring(digest, 21, 12),
     )
 
 
-def encode(transfers: DataFrame, stable_ids: bool = False) -> DataFrame:
+def with_stable_ids(transfers: DataFrame) -> DataFrame:
+    """Stored transfers with a missing ``tx_id`` derived from the row as stored, before anything is joined to it."""
+    return transfers.withColumn("tx_id", F.coalesce("tx_id", derived_tx_id(*TRANSFER_COLUMNS)))
+
+
+def encode(transfers: DataFrame) -> DataFrame:
     """The ten-field JSON message of each transfer with a finite amount.
 
     Missing entity, channel and type take the producer's defaults; the amount
     is rounded half away from zero to cents; ``date`` is the event time in
-    UTC, or JSON null.  A missing ``tx_id`` gets a random UUID, or with
-    ``stable_ids`` one derived from the row so that retries repeat it.
+    UTC, or JSON null.  A missing ``tx_id`` gets a random UUID; see
+    :func:`with_stable_ids` for ids that retries repeat.
     NULLs are written as JSON null, never omitted.
     """
     kept = transfers.where(F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") != float("inf")))
-    tx_id = derived_tx_id(*TRANSFER_COLUMNS) if stable_ids else F.expr("uuid()")
     message = F.struct(
         F.coalesce("msg_entity", F.lit("bank_X")).alias("msg_entity"),
         F.coalesce("app_type", F.lit("mobile_app")).alias("app_type"),
@@ -124,6 +134,6 @@ def encode(transfers: DataFrame, stable_ids: bool = False) -> DataFrame:
         F.round("amount", 2).alias("amount"),
         format_utc("event_time").alias("date"),
         F.coalesce("tx_type", F.lit("transfer")).alias("tx_type"),
-        F.coalesce("tx_id", tx_id).alias("tx_id"),
+        F.coalesce("tx_id", F.expr("uuid()")).alias("tx_id"),
     )
     return kept.select(F.to_json(message, {"ignoreNullFields": "false"}).alias("value"))

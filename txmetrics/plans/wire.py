@@ -71,7 +71,7 @@ def publish_transfers(spark: SparkSession, tables_dir: str, folder: str | None =
     default); returns the published messages.
     """
     messages = wire.encode(
-        with_account_entities(read_history(spark, tables_dir), read_accounts(spark, tables_dir)), stable_ids=True
+        with_account_entities(wire.with_stable_ids(read_history(spark, tables_dir)), read_accounts(spark, tables_dir))
     )
     if bootstrap_servers:
         publish(messages, bootstrap_servers=bootstrap_servers, topic=topic)

@@ -9,12 +9,11 @@ in place and never rewritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txmetrics.functions.schema import TRANSFER_COLUMNS, TRANSFER_SCHEMA
+from txmetrics.sources.tables import stored_or_none
 
 SEGMENTED_SCHEMA = T.StructType(list(TRANSFER_SCHEMA.fields) + [T.StructField("segment", T.StringType())])
 
@@ -29,19 +28,11 @@ class HistoryTable:
         transfers.select(*TRANSFER_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/segment={segment}")
 
     def segments(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(SEGMENTED_SCHEMA).parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], SEGMENTED_SCHEMA)
+        stored = stored_or_none(lambda: self.spark.read.schema(SEGMENTED_SCHEMA).parquet(self.root))
+        return self.spark.createDataFrame([], SEGMENTED_SCHEMA) if stored is None else stored
 
     def read(self) -> DataFrame:
         appended = self.segments().select(*TRANSFER_COLUMNS)
         if self.base is None:
             return appended
         return self.spark.read.parquet(self.base).select(*TRANSFER_COLUMNS).unionByName(appended)
-
-    def segment_names(self) -> list[str]:
-        return [r[0] for r in self.segments().select("segment").distinct().collect()]
-
-    def has_rows(self) -> bool:
-        return not self.segments().where(F.lit(True)).isEmpty()

@@ -7,7 +7,9 @@ here knows where a deployment keeps its data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics.functions.schema import RAW_RECORD_SCHEMA, TRANSFER_COLUMNS
@@ -33,6 +35,16 @@ def read_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "wire_messages")).select(*names)
 
 
+def stored_or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if nothing was written there yet; any other fault is raised."""
+    try:
+        return read()
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ from txmetrics.functions.schema import DECODED_COLUMNS, TRANSFER_COLUMNS, Window
 from txmetrics.operators import recent as rc
 from txmetrics.operators import wire
 from txmetrics.operators.legs import metric_legs
-from txmetrics.operators.lifetime import lifetime_from_state, with_rates
+from txmetrics.operators.lifetime import lifetime_from_state
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.topic import TopicSource, read_stream
@@ -104,6 +104,11 @@ def start_raw_landing(spark: SparkSession, source: TopicSource, root: str, trigg
     return _finish(_run(writer, f"{root}/_checkpoint", trigger, "raw_landing"), wait)
 
 
+def batch_label(records: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its query and number: a new checkpoint is a new query and starts again at 0."""
+    return f"{records.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 # --- the transfer processor -----------------------------------------------------------
 
 
@@ -111,29 +116,32 @@ def start_processor(spark: SparkSession, source: TopicSource, root: str, base_hi
                     trigger: Trigger = Trigger(), wait: bool = True) -> StreamingQuery:
     """Decode, append to history and refresh every snapshot, once per micro-batch.
 
-    For batch ``n``: rejects go to ``root/quarantine/batch=n``; accepted
-    transfers become history segment ``batch-n``; then lifetime, the four
-    window tables (from the whole history) and the recent tables (from this
-    batch) are written as snapshot version ``n`` and committed together.  A
-    batch without an accepted record leaves the snapshots as they were.  A
-    retried batch rewrites its own segment and version, so nothing counts
-    twice.
+    Rejects of a batch go to ``root/quarantine``, accepted transfers become
+    a history segment; then lifetime, the four window tables (from the whole
+    history) and the recent tables (from this batch) are written as the next
+    snapshot version and committed together.  A batch without an accepted
+    record leaves the snapshots as they were.  A batch that runs again after
+    its commit is skipped; one that failed before it rewrites its own
+    segment, so nothing counts twice and readers keep the previous version.
     """
     history = HistoryTable(spark, f"{root}/history", base=base_history)
     store = SnapshotStore(spark, f"{root}/snapshots")
 
     def batch(records: DataFrame, batch_id: int) -> None:
+        label = batch_label(records, batch_id)
+        if store.has_batch(label):
+            return
         classified = records.transform(wire.classify).persist()
         try:
             rejected = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-            rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={label}")
             accepted = classified.where(F.col("reason").isNull()).select(*TRANSFER_COLUMNS)
             if accepted.isEmpty():
                 return
-            history.append(accepted, f"batch-{batch_id}")
+            history.append(accepted, f"batch-{label}")
             processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             tables = snapshot_tables(history.read(), accepted, processed_at)
-            store.write(tables, version=batch_id, coalesce={"recent_activity": 1, "recent_users": 1})
+            store.write(tables, batch=label, coalesce={"recent_activity": 1, "recent_users": 1})
         finally:
             classified.unpersist()
 
@@ -147,6 +155,9 @@ def start_recent_tables(spark: SparkSession, source: TopicSource, root: str, tri
     store = SnapshotStore(spark, f"{root}/snapshots")
 
     def batch(records: DataFrame, batch_id: int) -> None:
+        label = batch_label(records, batch_id)
+        if store.has_batch(label):
+            return
         accepted = wire.to_transfers(wire.decode(records)).persist()
         try:
             if accepted.isEmpty():
@@ -156,7 +167,7 @@ def start_recent_tables(spark: SparkSession, source: TopicSource, root: str, tri
                     "recent_activity": rc.ordered_activity(rc.recent_transfers(accepted, 200)),
                     "recent_users": rc.recent_users(accepted, 20),
                 },
-                version=batch_id,
+                batch=label,
                 coalesce={"recent_activity": 1, "recent_users": 1},
             )
         finally:
@@ -191,7 +202,9 @@ def start_lifetime_stream(spark: SparkSession, source: TopicSource, root: str, t
     )
 
     def batch(state: DataFrame, batch_id: int) -> None:
-        store.write({"lifetime": lifetime_from_state(state)}, version=batch_id)
+        label = batch_label(state, batch_id)
+        if not store.has_batch(label):
+            store.write({"lifetime": lifetime_from_state(state)}, batch=label)
 
     writer = edges.writeStream.outputMode("complete").foreachBatch(batch)
     return _finish(_run(writer, f"{root}/_checkpoint", trigger, "lifetime_stream"), wait)
@@ -253,14 +266,9 @@ def current_windows(spark: SparkSession, root: str) -> DataFrame:
     return best.select("w.*")
 
 
-def lifetime_with_rates(store: SnapshotStore) -> DataFrame:
-    return with_rates(store.read("lifetime")).drop("processed_at")
-
-
 __all__ = [
     "Trigger",
     "current_windows",
-    "lifetime_with_rates",
     "start_lifetime_stream",
     "start_processor",
     "start_quarantine",
