@@ -3,12 +3,15 @@
 A text is cut into words at the marks that stand for spaces; no piece reaches
 over such a cut.  All new words of a batch that have the same length advance
 together: hashes of all their substrings of one length are looked up in the
-sorted hashes of the pieces, and the best score of each end position is a
-maximum over all words at once, with a pointer back to where its piece began.
-
-The result is the segmentation with the greatest sum of scores.  That is how
-the library encodes with a unigram model; given a model made for merges, it
-uses the same pieces but may cut a word elsewhere than merging would.
+sorted hashes of the pieces.
+
+What follows depends on what the model was made for.  A unigram model wants
+the segmentation with the greatest sum of scores: a Viterbi search takes the
+best score of each end position over all words at once and stores a pointer
+back to where its piece began.  A merge model wants the neighbours with the
+best score joined first, again and again: each step takes that maximum in
+all words at once.  A Viterbi search over merge scores would cut most texts
+elsewhere than the model's own encoder does.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: A character without a piece scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a worker before it starts anew, and cells of a batch of words of one length.
-REMEMBERED, CELLS = 500_000, 1 << 20
+REMEMBERED, CELLS = 500_000, 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +53,8 @@ def _codes(words: list[str]) -> np.ndarray:
 class PieceModel:
     """The pieces of a model file, ready for encoding and decoding."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, merges: bool = True):
+        self.segmented = self._merged if merges else self._best_sum
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.library.get_piece_size()
         special = [self.library.is_control(i) or self.library.is_unknown(i) for i in range(size)]
@@ -94,8 +98,8 @@ class PieceModel:
         found[word, start], score[word, start] = ids[at[word, start]], scores[at[word, start]]
         return found, score
 
-    def _segmented(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The best pieces of words that all have the same length."""
+    def _best_sum(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Pieces with the greatest sum of scores, for words that all have the same length."""
         codes = _codes(words)
         n, size = codes.shape
         found = {length: self._found(codes, length) for length in self.tables if length <= size}
@@ -124,6 +128,40 @@ class PieceModel:
             results.append(tuple(chain.from_iterable(reversed(parts))))
         return results
 
+    def _merged(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Pieces by merging the best neighbours first, the leftmost of equals, for words that all have the same length."""
+        codes = _codes(words)
+        n, size = codes.shape
+        longest = min(max(self.tables), size)
+        piece, score = np.full((n, size, longest + 1), -1), np.full((n, size, longest + 1), -np.inf)
+        for length in self.tables:
+            if length <= size:
+                piece[:, : size - length + 1, length], score[:, : size - length + 1, length] = self._found(codes, length)
+        word, start = np.arange(n)[:, None], np.arange(size)
+        end = np.tile(np.arange(1, size + 2), (n, 1))  # where the part that begins here ends
+        begins = np.ones((n, size), bool)
+        for _ in range(size - 1):
+            joined = end[word, end[:, :size]] - start
+            fits = begins & (end[:, :size] < size) & (joined <= longest)
+            scores = np.where(fits, score[word, start, np.minimum(joined, longest)], -np.inf)
+            best = scores.argmax(axis=1)
+            some = np.flatnonzero(scores[np.arange(n), best] > -np.inf)
+            if not len(some):
+                break
+            best = best[some]
+            middle = end[some, best]
+            end[some, best] = end[some, middle]
+            begins[some, middle] = False
+        results = []
+        for row, text in enumerate(words):
+            at, parts = 0, []
+            while at < size:
+                i = int(piece[row, at, end[row, at] - at])
+                parts.append((i,) if i >= 0 else self._unknown(text[at]))
+                at = int(end[row, at])
+            results.append(tuple(chain.from_iterable(parts)))
+        return results
+
     def _unknown(self, char: str) -> tuple[int, ...]:
         return tuple(self.byte_ids[list(char.encode())].tolist()) if self.has_bytes else (self.library.unk_id(),)
 
@@ -138,7 +176,7 @@ class PieceModel:
         for length, words in new.items():
             step = max(1, CELLS // length)
             for at in range(0, len(words), step):
-                self.known.update(zip(words[at : at + step], self._segmented(words[at : at + step])))
+                self.known.update(zip(words[at : at + step], self.segmented(words[at : at + step])))
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
