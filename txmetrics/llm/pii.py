@@ -89,6 +89,8 @@ SPELLED_PART = re.compile(rf"(?i)plus[\s-]+|\s+dot\s+|{_DIGIT}|[\s-]+")
 _AT, _DOT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+)", r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
 WRITTEN = re.compile(rf"(?i)(?<=[a-z0-9_])(?:{_AT}|@)[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+")
 WRITTEN_PART = re.compile(rf"(?i){_AT}|{_DOT}")
+#: Without brackets or an "@", common words can read like an address; it then has to end in one of these domains.
+DOMAINS = frozenset("com org net edu gov info io eu uk de fr es it nl ch at".split())
 FOREIGN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 
 
@@ -98,6 +100,8 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
     lowered = text.lower()
     if "dot" in lowered or "at" in lowered and re.search(r"[\[({<]\s*at\s*[\])}>]", lowered):
         for m in WRITTEN.finditer(text):
+            if not set("@[({<") & set(m[0]) and re.split(r"[\s.]", m[0])[-1].lower() not in DOMAINS:
+                continue
             for part in WRITTEN_PART.finditer(text, m.start(), m.end()):
                 found.append((*part.span(), "@" if "at" in part[0].lower() else "."))
     for m in SPELLED.finditer(text):

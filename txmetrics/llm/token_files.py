@@ -49,12 +49,12 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, code: str = "<
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select(
         "file", "size", "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(-1)).alias("last_end"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)).alias("last_end"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"),
         (F.lead("block").over(Window.partitionBy("file").orderBy("block"))).isNull().alias("closing"),
     )
     # The end of a file closes its last document unless an end mark stands there.
-    last = F.coalesce(F.element_at("ends", -1), "last_end")
+    last = F.coalesce(F.try_element_at("ends", F.lit(-1)), "last_end")
     ends = F.when(F.col("closing") & (last < F.col("size") - 1), F.concat("ends", F.array("size"))).otherwise(F.col("ends"))
     each = stitched.withColumn("ends", ends).select("file", "documents", "last_end", "ends", F.posexplode("ends").alias("at", "end"))
     start = F.coalesce(F.get("ends", F.col("at") - 1), "last_end") + 1
