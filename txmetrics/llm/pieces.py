@@ -35,6 +35,8 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a worker before it starts anew, and cells of a batch of words of one length.
 REMEMBERED, CELLS = 500_000, 1 << 18
+#: Characters of text that are cut into words at a time.
+BATCH_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,7 +77,8 @@ class PieceModel:
             keys = self._hashes(codes, length)[:, 0]
             order = np.argsort(keys)
             self.tables[length] = keys[order], ids[order], np.array([scores[i] for i in ids.tolist()])[order], codes[order]
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: The ids of each word as packed 32-bit integers.
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -98,7 +101,7 @@ class PieceModel:
         found[word, start], score[word, start] = ids[at[word, start]], scores[at[word, start]]
         return found, score
 
-    def _best_sum(self, words: list[str]) -> list[tuple[int, ...]]:
+    def _best_sum(self, words: list[str]) -> list[bytes]:
         """Pieces with the greatest sum of scores, for words that all have the same length."""
         codes = _codes(words)
         n, size = codes.shape
@@ -125,41 +128,49 @@ class PieceModel:
                 i = int(piece[end, column])
                 parts.append((i,) if i >= 0 else self._unknown(word[end - 1]))
                 end -= int(back[end, column])
-            results.append(tuple(chain.from_iterable(reversed(parts))))
+            results.append(np.fromiter(chain.from_iterable(reversed(parts)), np.int32).tobytes())
         return results
 
-    def _merged(self, words: list[str]) -> list[tuple[int, ...]]:
+    def _merged(self, words: list[str]) -> list[bytes]:
         """Pieces by merging the best neighbours first, the leftmost of equals, for words that all have the same length."""
         codes = _codes(words)
         n, size = codes.shape
         longest = min(max(self.tables), size)
-        piece, score = np.full((n, size, longest + 1), -1), np.full((n, size, longest + 1), -np.inf)
+        piece, score = np.full((n, size, longest + 1), -1, np.int32), np.full((n, size, longest + 1), -np.inf, np.float32)
         for length in self.tables:
             if length <= size:
                 piece[:, : size - length + 1, length], score[:, : size - length + 1, length] = self._found(codes, length)
-        word, start = np.arange(n)[:, None], np.arange(size)
-        end = np.tile(np.arange(1, size + 2), (n, 1))  # where the part that begins here ends
-        begins = np.ones((n, size), bool)
-        for _ in range(size - 1):
-            joined = end[word, end[:, :size]] - start
-            fits = begins & (end[:, :size] < size) & (joined <= longest)
-            scores = np.where(fits, score[word, start, np.minimum(joined, longest)], -np.inf)
-            best = scores.argmax(axis=1)
-            some = np.flatnonzero(scores[np.arange(n), best] > -np.inf)
-            if not len(some):
-                break
-            best = best[some]
-            middle = end[some, best]
-            end[some, best] = end[some, middle]
-            begins[some, middle] = False
-        results = []
-        for row, text in enumerate(words):
-            at, parts = 0, []
-            while at < size:
-                i = int(piece[row, at, end[row, at] - at])
-                parts.append((i,) if i >= 0 else self._unknown(text[at]))
-                at = int(end[row, at])
-            results.append(tuple(chain.from_iterable(parts)))
+        # Where the part that begins at a place ends, where the part before it begins, and what joining it to the next is worth.
+        end, before = np.tile(np.arange(1, size + 2), (n, 1)), np.tile(np.arange(-1, size), (n, 1))
+        worth = score[:, :, 2].copy() if longest > 1 else np.full((n, size), -np.inf)
+        begins, rows = np.ones((n, size), bool), np.arange(n)
+
+        def value(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+            length = end[rows, np.minimum(end[rows, start], size)] - start
+            fits = (end[rows, start] < size) & (length <= longest)
+            return np.where(fits, score[rows, start, np.minimum(length, longest)], -np.inf)
+
+        while len(rows):
+            best = worth[rows].argmax(axis=1)
+            some = worth[rows, best] > -np.inf
+            rows, best = rows[some], best[some]
+            middle = end[rows, best]
+            after = end[rows, middle]
+            end[rows, best], before[rows, after] = after, best
+            begins[rows, middle], worth[rows, middle] = False, -np.inf
+            worth[rows, best] = value(rows, best)
+            previous = before[rows, best]
+            inner = previous >= 0
+            worth[rows[inner], previous[inner]] = value(rows[inner], previous[inner])
+
+        word, start = np.nonzero(begins)
+        ids = piece[word, start, end[word, start] - start]
+        stops = np.cumsum(begins.sum(axis=1)).tolist()
+        results = [ids[a:b].tobytes() for a, b in zip([0, *stops], stops)]
+        for row in np.unique(word[ids < 0]).tolist():
+            own = slice(stops[row] - int(begins[row].sum()), stops[row])
+            parts = [(i,) if i >= 0 else self._unknown(words[row][at]) for i, at in zip(ids[own].tolist(), start[own].tolist())]
+            results[row] = np.fromiter(chain.from_iterable(parts), np.int32).tobytes()
         return results
 
     def _unknown(self, char: str) -> tuple[int, ...]:
@@ -167,6 +178,13 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
+        sizes = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
+        results = []
+        for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
+            results += self._encode_some([texts[i] for i in group])
+        return results
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         cut = [WORDS.findall(self.library.normalize(t)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -177,7 +195,7 @@ class PieceModel:
             step = max(1, CELLS // length)
             for at in range(0, len(words), step):
                 self.known.update(zip(words[at : at + step], self.segmented(words[at : at + step])))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become replacement characters."""
