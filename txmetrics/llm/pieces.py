@@ -34,9 +34,9 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: A character without a piece scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a worker before it starts anew, and cells of a batch of words of one length.
-REMEMBERED, CELLS = 500_000, 1 << 18
+REMEMBERED, CELLS = 250_000, 1 << 18
 #: Characters of text that are cut into words at a time.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -234,9 +234,20 @@ def decoded(ids: Column, path: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """Piece ids of each text as ``ids``, and as ``restored`` whether they decode to the same text."""
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def check(texts: pd.Series) -> pd.DataFrame:
+        model = piece_model(path)
+        ids = model.encode([t or "" for t in texts])
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": [model.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]})
+
+    return check(text)
+
+
 def encoded_documents(spark, tables_dir: str):
     """Every document's piece ids, their number, and whether decoding gives the text back."""
-    path = vocabulary_path(MODEL)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    ids = docs.select("doc_id", "text", encoded(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), (decoded(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("restored"))
+    found = docs.select("doc_id", round_trip(F.col("text"), vocabulary_path(MODEL)).alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.restored")
