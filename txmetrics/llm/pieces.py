@@ -17,12 +17,14 @@ elsewhere than the model's own encoder does.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.llm.tokens import vocabulary_path
@@ -234,20 +236,27 @@ def decoded(ids: Column, path: str) -> Column:
     return decode(ids)
 
 
-def round_trip(text: Column, path: str) -> Column:
-    """Piece ids of each text as ``ids``, and as ``restored`` whether they decode to the same text."""
+def encoded_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_pieces`` and ``restored``, which tells whether the ids decode to the same text.
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def check(texts: pd.Series) -> pd.DataFrame:
+    Ids go to Spark as whole Arrow arrays.  A null text counts as empty.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(path)
-        ids = model.encode([t or "" for t in texts])
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": [model.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]})
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            ids = model.encode(texts)
+            sizes = np.array([len(i) for i in ids], np.int64)
+            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+            restored = [model.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+            columns = [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values), pa.array(sizes), pa.array(restored, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_pieces", "restored"])
 
-    return check(text)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, n_pieces long, restored boolean")
 
 
-def encoded_documents(spark, tables_dir: str):
+def encoded_documents(spark, tables_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding gives the text back."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    found = docs.select("doc_id", round_trip(F.col("text"), vocabulary_path(MODEL)).alias("found"))
-    return found.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.restored")
+    return encoded_texts(spark.read.parquet(table_path(tables_dir, "documents")), vocabulary_path(MODEL))
