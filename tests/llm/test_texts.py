@@ -45,6 +45,11 @@ def test_disguised_identifiers_map_back_to_the_source(text, source):
     assert source not in pii.mask(text)
 
 
+def test_addresses_with_very_many_leading_zeros():
+    text = "0" * 5000 + "7.1.1.255 and 1.1.1.256"
+    assert pii.plain_spans(text) == [(0, 5009, "ip")]
+
+
 def test_masking_leaves_clean_texts_alone():
     for text in ["Meet me at the dot on the map.", "one two three go", *ODD_TEXTS]:
         assert pii.mask(text) == text
