@@ -102,3 +102,14 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert kept.columns == ["doc_id", "text", "lang", "source", "part"]
     assert sorted(r.doc_id for r in kept.collect()) == [*range(160), 2002]
     assert quality.without_outliers(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("common", [0, 100])
+def test_outliers_of_a_rare_language_are_rejected(spark, common):
+    rng = np.random.default_rng(3)
+    prose = lambda ending: " ".join(f"w{n}{ending}" for n in rng.integers(100, 999, 120))  # made-up prose, and rows of symbols
+    rows = [(i, prose(""), "en", "web", "p") for i in range(common)]
+    rows += [(1000 + i, prose("en"), "fi", "web", "p") for i in range(12)] + [(1100, prose("en"), "et", "web", "p")]
+    rows += [(2000 + i, " ".join(f"w{n} ###" for n in range(100, 160)), "fi", "web", "p") for i in range(2)]
+    found = quality.without_outliers(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.doc_id for r in found.collect()) == [*range(common), *range(1000, 1012), 1100]

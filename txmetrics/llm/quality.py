@@ -6,7 +6,8 @@ determinant estimate describes the bulk: starting from medians, the half of
 the texts nearest to the current centre gives the next centre and
 covariance, again and again.  Junk cannot shift such an estimate while it
 makes up less than half.  Texts whose Mahalanobis distance from their
-source's bulk is too large are rejected.
+source's bulk is too large are rejected.  A language with few texts is held
+against the bulk of all texts, moved to its own usual word length.
 
 Everything is DataFrame expressions.  Distances come from a Cholesky factor
 that is itself computed in columns, and the nearest half is cut with a
@@ -34,8 +35,10 @@ SPREAD = {"word_length": 0.05, "symbols": 0.04, "dup_lines": 0.15, "repeats": 0.
 MAX_DISTANCE = 36.0
 #: The variance of the nearest half of a four-part normal vector, multiplied by this, is that of the whole.
 HALF_TO_WHOLE = 2.11
-#: Sources with fewer texts are pooled by language; pools with fewer are not judged.
+#: Sources with fewer texts are pooled by language, and languages with fewer borrow the estimate over all texts.
 MIN_TEXTS = 40
+#: The pool of all texts; no language or source has this key.
+EVERYTHING = "*"
 CONCENTRATION_STEPS = 3
 #: Histogram cells for each factor e of squared distance.
 CELLS = 50
@@ -167,21 +170,35 @@ def _factored(found: DataFrame) -> DataFrame:
 
 
 def fit_outliers(measured: DataFrame) -> DataFrame:
-    """One estimate for each source (and for each language) with enough texts, from ``measured(lang, source, stats)``.
+    """One estimate for each language, and for each source with enough texts, from ``measured(lang, source, stats)``.
 
     Texts that fail the fixed rules take no part.
     """
     good = measured.where(~fails_rules(F.col("stats")))
-    pools = F.explode(F.array(_pool(F.col("lang"), F.col("source")), _pool(F.col("lang"))))
+    pools = F.explode(F.array(_pool(F.col("lang"), F.col("source")), _pool(F.col("lang")), F.lit(EVERYTHING)))
     vectors = checkpointed(good.select(pools.alias("pool"), _vector(F.col("stats")).alias("vector")))
-    estimates = checkpointed(_start(vectors).where(F.col("texts") >= MIN_TEXTS))
+    started = checkpointed(_start(vectors))
+    estimates = started.where(F.col("texts") >= MIN_TEXTS)
     for _ in range(CONCENTRATION_STEPS):
         estimates = checkpointed(_concentrated(vectors, estimates))
-    return estimates
+    return checkpointed(estimates.unionByName(_borrowed(started.where(F.col("texts") < MIN_TEXTS), estimates)))
+
+
+def _borrowed(small: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Estimates for languages with few texts: that over all texts, or its start where all texts are few.
+
+    Only word length is a trait of the language.  Its centre is the mean of
+    the language's median, once for each text, and the common centre, once.
+    """
+    everything = F.col("pool") == EVERYTHING
+    common = estimates.where(everything).unionByName(small.where(everything)).select(F.col("estimate").alias("common"))
+    languages = small.where(~everything & F.get_json_object("pool", "$.own").isNull())
+    centre = (F.col("texts") * F.col("estimate")["mean_0"] + F.col("common")["mean_0"]) / (F.col("texts") + 1)
+    return languages.crossJoin(F.broadcast(common)).select("pool", "texts", F.col("common").withField("mean_0", centre).alias("estimate"))
 
 
 def judged(measured: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``measured`` plus ``failed`` (a fixed rule), ``distance`` (null where no pool is large enough) and ``kept``."""
+    """``measured`` plus ``failed`` (a fixed rule), ``distance`` (null where no text of the language passes the fixed rules) and ``kept``."""
     own = broadcast_if_small(estimates.select(F.col("pool").alias("_own"), F.col("estimate").alias("_own_estimate")))
     wide = broadcast_if_small(estimates.select(F.col("pool").alias("_wide"), F.col("estimate").alias("_wide_estimate")))
     found = measured.join(own, _pool(F.col("lang"), F.col("source")) == F.col("_own"), "left")
