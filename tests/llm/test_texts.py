@@ -37,6 +37,7 @@ def test_plain_identifiers_equal_the_patterns():
 @pytest.mark.parametrize("text, source", [
     ("mail jo [at] example (dot) org today", "jo [at] example (dot) org"),
     ("mail jo at ex dot org today", "jo at ex dot org"),
+    ("mail jane at example.com today", "jane at example.com"),
     ("mail \u0430nna@ex\u0430mple.com today", "\u0430nna@ex\u0430mple.com"),
     ("call plus four nine three zero one two three four five now", "plus four nine three zero one two three four five"),
 ])
@@ -51,7 +52,7 @@ def test_addresses_with_very_many_leading_zeros():
 
 
 def test_masking_leaves_clean_texts_alone():
-    for text in ["Meet me at the dot on the map.", "one two three go", *ODD_TEXTS]:
+    for text in ["Meet me at the dot on the map.", "one two three go", "It is available at example.com now.", "They were at home.It rained.", *ODD_TEXTS]:
         assert pii.mask(text) == text
 
 

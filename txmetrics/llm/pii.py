@@ -91,19 +91,30 @@ WRITTEN = re.compile(rf"(?i)(?<=[a-z0-9_])(?:{_AT}|@)[a-z0-9-]+(?:{_DOT}[a-z0-9-
 WRITTEN_PART = re.compile(rf"(?i){_AT}|{_DOT}")
 #: Without brackets or an "@", common words can read like an address; it then has to end in one of these domains.
 DOMAINS = frozenset("com org net edu gov info io eu uk de fr es it nl ch at".split())
+#: Words before "at" that lead to a web site, as in "available at example.com", and are no mailbox.
+SITE_WORDS = frozenset("available found find located hosted published online live more look looking see read visit us me it them here out is are was be site website page".split())
 FOREIGN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 
 
+def _names_a_site(text: str, written: re.Match) -> bool:
+    """Whether a plain "at" and plain dots tell where a site is, or run over the end of a sentence."""
+    if "dot" in written[0].lower().split():
+        return False
+    start = written.start()
+    while start and text[start - 1] in LOCAL_PART:
+        start -= 1
+    host, _, last = written[0].split()[-1].rpartition(".")
+    return text[start : written.start()].lower() in SITE_WORDS or last.istitle() and not host.istitle()
+
+
 def _edits(text: str) -> list[tuple[int, int, str]]:
     """Source ranges and what they are rewritten to, in order and without overlaps."""
     found = []
-    lowered = text.lower()
-    if "dot" in lowered or "at" in lowered and re.search(r"[\[({<]\s*at\s*[\])}>]", lowered):
-        for m in WRITTEN.finditer(text):
-            if not set("@[({<") & set(m[0]) and re.split(r"[\s.]", m[0])[-1].lower() not in DOMAINS:
-                continue
-            for part in WRITTEN_PART.finditer(text, m.start(), m.end()):
-                found.append((*part.span(), "@" if "at" in part[0].lower() else "."))
+    for m in WRITTEN.finditer(text):
+        if not set("@[({<") & set(m[0]) and (re.split(r"[\s.]", m[0])[-1].lower() not in DOMAINS or _names_a_site(text, m)):
+            continue
+        for part in WRITTEN_PART.finditer(text, m.start(), m.end()):
+            found.append((*part.span(), "@" if "at" in part[0].lower() else "."))
     for m in SPELLED.finditer(text):
         for part in SPELLED_PART.finditer(text, m.start(), m.end()):
             word = part[0].strip(" \t\r\n-").lower()
