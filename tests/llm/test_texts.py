@@ -38,6 +38,13 @@ def test_plain_identifiers_equal_the_patterns():
     ("mail jo [at] example (dot) org today", "jo [at] example (dot) org"),
     ("mail jo at ex dot org today", "jo at ex dot org"),
     ("mail jane at example.com today", "jane at example.com"),
+    ("mail jo at example dot ca today", "jo at example dot ca"),
+    ("mail jane@example[.]com today", "jane@example[.]com"),
+    ("host 10[.]0[.]0[.]1 is down", "10[.]0[.]0[.]1"),
+    ("host 192 dot 168 dot 0 dot 1 is down", "192 dot 168 dot 0 dot 1"),
+    ("host one nine two dot 168 dot zero dot one is down", "one nine two dot 168 dot zero dot one"),
+    ("call +49 three zero 1234567 now", "+49 three zero 1234567"),
+    ("call plus 49 30 123456 seven now", "plus 49 30 123456 seven"),
     ("mail \u0430nna@ex\u0430mple.com today", "\u0430nna@ex\u0430mple.com"),
     ("call plus four nine three zero one two three four five now", "plus four nine three zero one two three four five"),
 ])
@@ -52,7 +59,7 @@ def test_addresses_with_very_many_leading_zeros():
 
 
 def test_masking_leaves_clean_texts_alone():
-    for text in ["Meet me at the dot on the map.", "one two three go", "It is available at example.com now.", "They were at home.It rained.", *ODD_TEXTS]:
+    for text in ["Meet me at the dot on the map.", "one two three go", "Look at the dot in the middle.", "It was hosted at example[.]com then.", "It is available at example.com now.", "They were at home.It rained.", *ODD_TEXTS]:
         assert pii.mask(text) == text
 
 

@@ -82,23 +82,35 @@ LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-#: Four or more spelled digits in a row, perhaps after "plus" and with "dot" between them.
-SPELLED = re.compile(rf"(?i)\b(?:plus[\s-]+)?{_DIGIT}(?:(?:[\s-]+|\s+dot\s+){_DIGIT}){{3,}}\b")
-SPELLED_PART = re.compile(rf"(?i)plus[\s-]+|\s+dot\s+|{_DIGIT}|[\s-]+")
-#: "name at host dot tld", with or without brackets around the two words.
-_AT, _DOT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+)", r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
-WRITTEN = re.compile(rf"(?i)(?<=[a-z0-9_])(?:{_AT}|@)[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+")
-WRITTEN_PART = re.compile(rf"(?i){_AT}|{_DOT}")
-#: Without brackets or an "@", common words can read like an address; it then has to end in one of these domains.
-DOMAINS = frozenset("com org net edu gov info io eu uk de fr es it nl ch at".split())
+#: Spelled digits in a row, perhaps after "plus", which may also stand before a number.
+SPELLED = re.compile(rf"(?i)\b(?:plus[\s-]+)?{_DIGIT}(?:[\s-]+{_DIGIT})*\b|\bplus[\s-]+(?=[0-9])")
+SPELLED_PART = re.compile(rf"(?i)plus[\s-]+|{_DIGIT}|[\s-]+")
+SEPARATORS = " \t\r\n()[]{}<>.-"
+NUMBER_AFTER = re.compile(rf"(?i)[{re.escape(SEPARATORS)}]*(?:[0-9]|dot\b)")
+#: "name at host dot tld", with or without brackets around the two words or signs.
+_AT, _DOT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)", r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+WRITTEN = re.compile(rf"(?i)(?<=[a-z0-9_])(?P<at>{_AT})(?P<host>[a-z0-9-]+)(?:(?:{_DOT}|\.)[a-z0-9-]+)+")
+WRITTEN_DOT = re.compile(rf"(?i)(?<=[a-z0-9]){_DOT}(?=[a-z0-9])")
+#: Without brackets, common words can read like an address; it then has to end in a country's domain or one of the usual others.
+DOMAINS = frozenset((
+    "com org net edu gov mil int info biz name pro io ai app dev cloud online site shop store tech xyz blog email live club mobi travel jobs museum coop aero asia cat "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bl bm bn bo bq br bs bt bv bw by bz ca cc cd cf cg "
+    "ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg eh er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl "
+    "gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb "
+    "lc li lk lr ls lt lu lv ly ma mc md me mf mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu "
+    "nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy "
+    "sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk um us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw "
+).split())
+#: Words that make "dot" a noun, as in "at the dot in the middle".
+ARTICLES = frozenset("the a an this that each every one another any some its his her their your my our which no".split())
 #: Words before "at" that lead to a web site, as in "available at example.com", and are no mailbox.
 SITE_WORDS = frozenset("available found find located hosted published online live more look looking see read visit us me it them here out is are was be site website page".split())
 FOREIGN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 
 
 def _names_a_site(text: str, written: re.Match) -> bool:
-    """Whether a plain "at" and plain dots tell where a site is, or run over the end of a sentence."""
-    if "dot" in written[0].lower().split():
+    """Whether a plain "at" before unspelled dots tells where a site is, or runs over the end of a sentence."""
+    if re.search(r"(?i)\bdot\b", written[0]):
         return False
     start = written.start()
     while start and text[start - 1] in LOCAL_PART:
@@ -107,18 +119,33 @@ def _names_a_site(text: str, written: re.Match) -> bool:
     return text[start : written.start()].lower() in SITE_WORDS or last.istitle() and not host.istitle()
 
 
+def _is_address(text: str, written: re.Match) -> bool:
+    if written["at"].strip().lower() != "at":
+        return True
+    if _names_a_site(text, written):
+        return False
+    last = re.split(r"[\s.]", written[0])[-1].lower()
+    return bool(set("[({<") & set(written[0])) or last in DOMAINS and written["host"].lower() not in ARTICLES
+
+
+def _beside_number(text: str, start: int, end: int) -> bool:
+    """Whether only separators stand between the range and a digit, a plus sign or a written dot."""
+    while start and text[start - 1] in SEPARATORS:
+        start -= 1
+    return text[start - 1 : start] in tuple("+0123456789") or text[max(0, start - 3) : start].lower() == "dot" or bool(NUMBER_AFTER.match(text, end))
+
+
 def _edits(text: str) -> list[tuple[int, int, str]]:
     """Source ranges and what they are rewritten to, in order and without overlaps."""
-    found = []
-    for m in WRITTEN.finditer(text):
-        if not set("@[({<") & set(m[0]) and (re.split(r"[\s.]", m[0])[-1].lower() not in DOMAINS or _names_a_site(text, m)):
-            continue
-        for part in WRITTEN_PART.finditer(text, m.start(), m.end()):
-            found.append((*part.span(), "@" if "at" in part[0].lower() else "."))
+    found = [(*m.span("at"), "@") for m in WRITTEN.finditer(text) if _is_address(text, m)]
+    found += [(*m.span(), ".") for m in WRITTEN_DOT.finditer(text)]
     for m in SPELLED.finditer(text):
+        # A single digit far from any other is part of no identifier.
+        if m[0].isalpha() and not _beside_number(text, *m.span()):
+            continue
         for part in SPELLED_PART.finditer(text, m.start(), m.end()):
             word = part[0].strip(" \t\r\n-").lower()
-            found.append((*part.span(), {"plus": "+", "dot": ".", "": ""}.get(word, DIGIT_WORDS.get(word, ""))))
+            found.append((*part.span(), "+" if word == "plus" else DIGIT_WORDS.get(word, "")))
     found.sort()
     apart = []
     for start, end, new in found:
