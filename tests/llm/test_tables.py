@@ -56,6 +56,14 @@ def test_near_copies_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays_where_ids_repeat_or_lack(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]  # made-up texts without common words
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (1, texts[1]), (2, texts[1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", "p") for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in simhash.without_near_copies(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])]
+
+
 def test_packing_puts_every_id_in_one_piece(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     texts = [None, "", "short", "short", "long text of words " * 700, "x" * 3_000]

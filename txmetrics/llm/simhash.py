@@ -105,14 +105,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     ``doc_id`` never names a component unless it holds no other id.
     """
     prints = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")))
-    distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(near_links(distinct.select("fp"), distance)).withColumnsRenamed({"node": "fp", "component": "root"})
-    rooted = distinct.join(labels, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    rooted = _rooted(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), distance)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = checkpointed(rooted.join(least, "root").select("fp", "component_id"))
     return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
+def _rooted(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct``, which holds each ``fp`` once, with the least fingerprint of its class as ``root``."""
+    distinct = checkpointed(distinct)
+    labels = connected_components(near_links(distinct.select("fp"), distance)).withColumnsRenamed({"node": "fp", "component": "root"})
+    return distinct.join(labels, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def simhash_classes(spark, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its class of near copies."""
     found = near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))
@@ -122,11 +127,17 @@ def simhash_classes(spark, tables_dir: str) -> DataFrame:
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``docs`` with one row of each class of near copies: that of the smallest ``doc_id``.
 
-    Where rows repeat that ``doc_id``, the row with the least hash over its
-    columns stays, and of rows that are equal in every column one.  Rows
-    whose class has no ``doc_id`` at all follow the same rule among themselves.
+    Where different rows share that ``doc_id``, the one with the least hash
+    over its columns stays, and of rows that are equal in every column one.
+    A null ``doc_id`` comes after all others.  Whole rows travel in one
+    column, so further columns may have any name.
     """
-    classes = near_duplicates(docs.select("doc_id", "text"), shingle_words, distance)
-    firsts = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    # Maps have no hash of their own.
+    columns = [F.to_json(F.struct(docs[f"`{f.name}`"])) if "map<" in f.dataType.simpleString() else docs[f"`{f.name}`"] for f in docs.schema]
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(*columns).alias("hash"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash")
+    prints = rows.select(order.alias("first"), fingerprint(F.col("text"), shingle_words).alias("fp"))
+    rooted = _rooted(prints.groupBy("fp").agg(F.min("first").alias("first")), distance)
+    firsts = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.hash"))
+    same = rows["doc_id"].eqNullSafe(firsts["doc_id"]) & (rows["hash"] == firsts["hash"])
+    return rows.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "hash"]).select("row.*")
