@@ -104,6 +104,28 @@ def test_license_notices_survive_changes_and_keep_their_place():
         assert scanner.notices(text) == []
 
 
+@pytest.mark.parametrize("license, notice", [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("ISC", "Released under the ISC License"),
+])
+def test_usual_license_notices(license, notice):
+    text = f"Some words. {notice}. Other words."
+    assert [(n.license, text[n.start : n.end]) for n in licenses.Scanner().notices(text)] == [(license, notice)]
+
+
+def test_full_license_texts_are_found_whole():
+    scanner = licenses.Scanner()
+    for name, texts in licenses.TEMPLATES.items():
+        body = texts[-1].strip()
+        if len(body.split()) > 100:
+            found = scanner.notices(f"Copyright 2020 Jo Doe\n\n{body}\n\nSome other words follow the text.")
+            assert [(n.license, n.coverage) for n in found] == [(name, 1.0)] and found[0].end - found[0].start > 0.98 * len(body)
+    assert scanner.notices("Released under the Foo License.") == []
+
+
 def test_alignment_anchors_on_unique_words():
     assert licenses.aligned("x a b c a y".split(), "a b c a".split()) == [(1, 0), (2, 1), (3, 2), (4, 3)]
     assert licenses.aligned([], ["a"]) == [] == licenses.aligned(["b"], ["a"])
