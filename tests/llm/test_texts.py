@@ -3,12 +3,14 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
 import sentencepiece
+import tokenizers
 
-from txmetrics.llm import licenses, pieces, pii, quality, simhash, toxicity, urls
+from txmetrics.llm import licenses, pieces, pii, quality, simhash, tokens, toxicity, urls
 
 # Made-up texts: empty, missing, repeated, very long and unspaced ones, and invented personal data.
 ODD_TEXTS = [None, "", " \n\t", "word", "a b c a b c a b c", "x" * 5_000, "Ünïcode 日本 🎉 \x00 text\u2003wide", "line one\nline one\n\nline two"]
@@ -159,3 +161,28 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judged_urls(pages).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_ids_equal_the_library_also_around_long_blank_runs():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = tokens.encoder(path), tokenizers.Tokenizer.from_file(path)
+    blanks = " " * 1_000_000
+    texts = ["", " a  b\n\n c ", "it's 12 \u3000x", blanks, f"a{blanks}b", f"{blanks}\n", f"a \n{blanks}\tb{blanks}1", "\x1c" * 5 + " a"]
+    for text in texts:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text[:20]
+
+
+def _seconds(work, text):
+    start = time.perf_counter()
+    work(text)
+    return time.perf_counter() - start
+
+
+def test_time_grows_with_the_length_of_texts_full_of_findings():
+    # Made-up texts: many addresses beside one disguised one, and many harmless phrases.
+    addresses = lambda n: " ".join(f"user{i}@site.org" for i in range(n)) + " jo at example dot com"
+    lexicon = toxicity.Lexicon({"trash": 4.0}, ("trash can",), 6.0, -2.0)
+    automaton = lexicon.automaton()
+    for work, text in ((pii.mask, addresses), (lambda t: lexicon.density(t, automaton), lambda n: " trash can" * n)):
+        work(text(100))
+        assert _seconds(work, text(32_000)) < 24 * _seconds(work, text(4_000)) + 0.1

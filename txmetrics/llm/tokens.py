@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 
 import tiktoken
@@ -12,6 +13,8 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same split where white space characters never stand side by side; it needs no look-ahead and is faster.
 REGULAR_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+#: Runs of white space that are too long for a split that looks ahead.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def _bytes_of_letters() -> dict[str, int]:
@@ -36,9 +39,18 @@ class TextEncoder:
         self.code = "H" if max([*ranks.values(), *self.special.values()]) < 1 << 16 else "I"
 
     def encode(self, text: str) -> array:
+        """The ids of the whole text, however long it or its blank runs are."""
         if " ".join(text.split()) == text.replace("\n", " ") and not any(s in text for s in self.special):
             return array(self.code, self.regular.encode_ordinary(text))
-        return array(self.code, self.any.encode(text, allowed_special="all"))
+        ids, at = array(self.code), 0
+        for run in LONG_BLANKS.finditer(text):
+            # The split leaves the last blank before a word to that word.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.any.encode(text[at : run.start()], allowed_special="all"))
+            ids.extend(self.regular.encode_ordinary(text[run.start() : end]))
+            at = end
+        ids.extend(self.any.encode(text[at:], allowed_special="all"))
+        return ids
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
