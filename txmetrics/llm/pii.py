@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -179,10 +180,11 @@ def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[
         return []
     clean, starts, ends = clear
     taken = {kind: sorted((s, e) for s, e, k in known if k == kind) for kind in FINDERS}
+    begins = {kind: [s for s, _ in spans] for kind, spans in taken.items()}
     added = []
     for start, end, kind in plain_spans(clean):
         start, end = int(starts[start]), int(ends[end - 1])
-        at = np.searchsorted([s for s, _ in taken[kind]], end) if taken[kind] else 0
+        at = bisect_left(begins[kind], end)
         if not at or taken[kind][at - 1][1] <= start:
             added.append((start, end, kind))
     return added
