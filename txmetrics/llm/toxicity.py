@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -88,22 +90,22 @@ class Lexicon:
                     silent.append((start, end))
                 else:
                     hits[start] = max(weight, hits.get(start, 0.0))
-        for start, end in silent:
-            for at in [at for at in hits if start <= at <= end]:
-                del hits[at]
-        return sum(hits.values()) / (text.count(" ") + EXTRA_WORDS)
+        silent.sort()
+        begins, ends = [start for start, _ in silent], list(accumulate((end for _, end in silent), max))
+        heard = (weight for at, weight in hits.items() if not (i := bisect_right(begins, at)) or ends[i - 1] < at)
+        return sum(heard) / (text.count(" ") + EXTRA_WORDS)
 
     def score(self, density: float) -> float:
         return 1 / (1 + math.exp(-max(-700.0, self.slope * math.sqrt(density) + self.intercept)))
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
-    """A lexicon from ``labelled(doc_id, text, toxic)``; rows without a label are ignored.
+def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+    """A lexicon from ``labelled(text, toxic)``, a sample of bounded size; rows without a label are ignored.
 
     Without both labels in the sample no entry is learned and every score is
     the share of toxic texts (0 if there are none).
     """
-    sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
+    sample = labelled.where("toxic IS NOT NULL")
     words = F.udf(folded, "string")
     known = sample.select(words("text").alias("text"), (F.col("toxic") == 1).alias("toxic")).persist()
     try:
