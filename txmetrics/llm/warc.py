@@ -31,7 +31,7 @@ FRAME_MAGIC = zstandard.FRAME_HEADER
 #: A skippable frame without content.  It stands between records, where Spark's text writer puts its line ends.
 SEPARATOR = (SKIPPABLE_MAGIC.to_bytes(4, "little") + bytes(4)).decode("ascii")
 
-#: The dictionary is trained on at most so many pages, and so many bytes of each.
+#: The dictionary is trained on about so many pages, and at most so many bytes of each.
 SAMPLE_PAGES, SAMPLE_BYTES = 500, 4096
 DICTIONARY_BYTES = 1 << 15
 
@@ -57,7 +57,10 @@ def digest_text(payload: bytes) -> str:
 
 def trained_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary for the payloads, from a bounded sample; empty if they are too few or too short."""
-    sample = pages.where(F.length("payload") > 0).orderBy(F.xxhash64("page_id"), "page_id").select(F.substring("payload", 1, SAMPLE_BYTES)).limit(SAMPLE_PAGES)
+    # The share is set beforehand, so that no task sends the driver more than its part of the sample.
+    share = SAMPLE_PAGES / max(pages.count(), SAMPLE_PAGES)
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = pages.where(drawn & (F.length("payload") > 0)).select(F.substring("payload", 1, SAMPLE_BYTES)).limit(2 * SAMPLE_PAGES)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r[0]) for r in sample.collect()]).as_bytes()
     except (zstandard.ZstdError, ValueError):  # raised where the sample is too small to learn from
