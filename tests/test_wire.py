@@ -112,6 +112,18 @@ def test_decoding_cases(spark):
     assert got[3].event_time is None
 
 
+def test_numbers_in_text_fields_keep_their_text(spark):
+    # Made-up messages: numbers written in ways that parsing would change.
+    texts = ["1.50", "1e5", "-0", "12345678901234567890.10", "01", "1.", "+1"]
+    values = [f'{{"send_id": {t} , "receive_id": "a \\"tx_id\\": 1.50,", "amount": 1.50, "tx_id":{t}}}'.encode() for t in texts]
+    rows = [("t", 0, i, dt.datetime(2024, 7, 1), v) for i, v in enumerate(values)]
+    got = {r.offset: r for r in wire.classify(spark.createDataFrame(rows, RAW_RECORD_SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        if i < 4:
+            assert (got[i].send_id, got[i].tx_id, got[i].amount, got[i].receive_id) == (text, text, 1.5, 'a "tx_id": 1.50,')
+        assert got[i].reason == (None if i < 4 else "malformed")
+
+
 def test_event_time_needs_a_full_date_and_an_offset(spark):
     # Made-up date texts.
     texts = ["2024-07-01T10:00:00Z", "2024-07-01T10:00:00+05:30", "10:00:00Z", "2024", "2024-07-01", "2024-07-01T10:00:00", "2024-07-01T10:00:00 Europe/Paris"]

@@ -16,12 +16,16 @@ _TYPED = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(CORRUPT, T.St
 _LENIENT = T.StructType([T.StructField("amount", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 _OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+#: A JSON number that stands for one of the text fields; quotes keep its text as it was sent.
+_TEXT_FIELDS = "|".join(name for name in MESSAGE_FIELDS if name != "amount")
+NUMBER_AS_TEXT = rf'("(?:{_TEXT_FIELDS})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
+
 REASONS = ["null_value", "malformed", "missing_send_id", "missing_receive_id", "missing_amount", "non_finite_amount"]
 
 
 def _parsed(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    typed = F.from_json(text, _TYPED, _OPTIONS)
+    typed = F.from_json(F.regexp_replace(text, NUMBER_AS_TEXT, '$1"$2"'), _TYPED, _OPTIONS)
     return records.select("*", typed.alias("m"))
 
 
