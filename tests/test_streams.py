@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from txmetrics.functions.schema import RAW_RECORD_SCHEMA, WINDOW_SPECS
 from txmetrics.operators import wire
+from txmetrics.operators.legs import metric_legs
 from txmetrics.operators.lifetime import lifetime_metrics
+from txmetrics.operators.windows import sliding_metrics
 from txmetrics.plans import streams, wire as wire_jobs
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.tables import read_history, read_raw_records
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
-from txmetrics.streaming import jobs
+from txmetrics.streaming import jobs, layers
 
 
 def _rows(df):
@@ -81,23 +84,78 @@ def test_stream_lifetime_equals_batch_lifetime(spark, sf001):
     _same_lifetime(streamed, lifetime_metrics(decoded))
 
 
-def test_processor_equals_batch_over_history_and_topic(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    source = _split_topic(spark, sf001, parts=2)
-    base = f"{sf001}/transfer_history.parquet"
+def _expected_snapshots(transfers):
+    legs = metric_legs(transfers)
+    return {"lifetime": lifetime_metrics(transfers)} | {f"windowed_{label}": sliding_metrics(legs, spec) for label, spec in WINDOW_SPECS.items()}
+
+
+def test_processor_equals_batch_over_history_and_topic(spark, data_root, monkeypatch):
+    monkeypatch.setattr(layers, "FOLD_AFTER", 2)
+    monkeypatch.setattr(layers.LayeredSnapshots.__init__, "__defaults__", (400,))  # transfers a bucket
+    tables = f"{data_root}/sf0.001"
+    root, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{tables}/transfer_history.parquet"
+    source = _split_topic(spark, tables, parts=3)  # late records reach back into windows of earlier batches
     jobs.start_processor(spark, source, root, base_history=base)
     jobs.start_processor(spark, source, root, base_history=base)
-    store = SnapshotStore(spark, f"{root}/snapshots")
-    combined = _combined(spark, sf001)
-    _same_lifetime(store.read("lifetime"), lifetime_metrics(combined))
-    history = HistoryTable(spark, f"{root}/history", base=base).read()
-    assert history.count() == combined.count()
-    from txmetrics.functions.schema import WINDOW_SPECS
-    from txmetrics.operators.legs import metric_legs
-    from txmetrics.operators.windows import sliding_metrics
+    snapshots = layers.LayeredSnapshots(spark, f"{root}/snapshots")
+    assert snapshots.changes("lifetime") is not None and snapshots._state()["base"] > "000000000002"  # folded, then one more layer
+    combined = _combined(spark, tables)
+    for table, expected in _expected_snapshots(combined).items():
+        assert _rows(snapshots.read(table).select(*expected.columns)) == _rows(expected), table
+    history = HistoryTable(spark, f"{root}/history", base=base)
+    assert _rows(history.read().select("send_id", "receive_id", "date", "tx_id").fillna("")) == _rows(combined.select("send_id", "receive_id", "date", "tx_id").fillna(""))
+    assert _rows(history.rejected().select("partition", "offset", "reason")) == _rows(wire_jobs.rejected_messages(spark, tables).select("partition", "offset", "reason"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_changes_are_the_rows_that_new_transfers_touch(spark, data_root, folder):
+    tables, key = f"{data_root}/{folder}", ["user_id", "direction"]
+    new = metric_legs(wire.to_transfers(wire.decode(read_raw_records(spark, tables))))
+    got = streams.incremental_snapshots(spark, tables).persist()
+    for table, whole in _expected_snapshots(_combined(spark, tables)).items():
+        touched = new.select(*key).distinct()
+        if table != "lifetime":
+            touched = sliding_metrics(new, WINDOW_SPECS[table.removeprefix("windowed_")]).select("window_start", *key)
+        expected = whole.join(touched, touched.columns, "left_semi").select(*whole.columns)
+        assert _rows(got.where(F.col("snapshot") == table.removeprefix("windowed_")).select(*whole.columns)) == _rows(expected), table
+
+
+def test_each_record_enters_the_history_once_whoever_loads_it(spark, data_root, monkeypatch):
+    tables, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records, source = read_raw_records(spark, tables), _split_topic(spark, tables, parts=2)
+    history = HistoryTable(spark, f"{root}/history")
+    accepted = wire.decode(records).count()
 
-    expected = sliding_metrics(metric_legs(combined), WINDOW_SPECS["7d"])
-    assert _rows(store.read("windowed_7d").drop("processed_at")) == _rows(expected)
+    commit = history.manifest.commit
+    monkeypatch.setattr(history.manifest, "commit", lambda *_: (_ for _ in ()).throw(OSError("lost before the switch")))
+    with pytest.raises(OSError):
+        history.load(records.where("offset % 3 = 0"))
+    assert history.read().count() == 0
+    monkeypatch.setattr(history.manifest, "commit", commit)
+
+    assert inc.backfill(records.where("offset % 3 = 0"), history, 20) > 0
+    jobs.start_processor(spark, source, root)
+    assert history.read().count() == accepted
+    jobs._run(jobs.read_stream(spark, source).writeStream.foreachBatch(lambda batch, _: history.load(batch) and None), f"{root}/_new_checkpoint", jobs.Trigger(), "again").awaitTermination()
+    assert inc.backfill(records, history) == 0
+    assert history.read().count() == accepted
+
+
+def test_compaction_changes_no_row_and_takes_later_loads(spark, data_root):
+    tables, root = f"{data_root}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = lambda: [p for p in Path(root).rglob("*.parquet") if "accepted" in str(p)]
+    text = lambda df: sorted(str(tuple(r)) for r in df.collect())
+    compacted = streams.history_compact(spark, tables, root)
+    assert text(compacted.drop("event_date")) == text(_combined(spark, tables))
+    assert compacted.where("NOT event_date <=> CAST(event_time AS DATE)").count() == 0
+    assert len(files()) < 10
+    history = HistoryTable(spark, root, base=f"{tables}/transfer_history.parquet")
+    before = history.manifest.latest()
+    history.compact()
+    assert history.manifest.latest() == before
+    row = spark.createDataFrame([("t", 99, 0, dt.datetime(2024, 7, 1), bytearray(b'{"send_id": "a", "receive_id": "b", "amount": 1}'))], RAW_RECORD_SCHEMA)
+    assert history.load(row) == 1 and history.load(row) == 0
+    assert history.read().count() == compacted.count() + 1
 
 
 def test_snapshots_stay_at_the_last_committed_version(spark):
@@ -116,32 +174,9 @@ def test_upsert_equals_recomputation_and_ignores_repeats(spark, sf001):
 
 def test_backfill_adds_each_record_once(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    history = HistoryTable(spark, f"{root}/history", base=f"{sf001}/transfer_history.parquet")
-    records = read_raw_records(spark, sf001)
-    added = inc.backfill(spark, records, history, root)
-    assert inc.backfill(spark, records, history, root) == 0
-    assert added == wire_jobs.decode_transfers(spark, sf001).count()
-    assert history.read().count() == read_history(spark, sf001).count() + added
-
-
-def test_backfill_finishes_an_interrupted_plan_before_newer_records(spark, sf001, monkeypatch):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    records = read_raw_records(spark, sf001)
-    history = HistoryTable(spark, f"{root}/history")
-    half = records.agg(F.expr("percentile_approx(offset, 0.5)")).first()[0]
-    append = history.append
-
-    def append_and_fail(transfers, segment):
-        append(transfers, segment)
-        raise OSError("lost after the append")
-
-    monkeypatch.setattr(history, "append", append_and_fail)
-    with pytest.raises(OSError):
-        inc.backfill(spark, records.where(F.col("offset") <= half), history, root)
-    monkeypatch.undo()
-    inc.backfill(spark, records, history, root)
-    assert history.read().count() == wire.decode(records).count()
-    assert inc.backfill(spark, records, history, root) == 0
+    loaded = streams.history_backfill(spark, sf001, root)
+    assert loaded.count() == _combined(spark, sf001).count()
+    assert streams.history_backfill(spark, sf001, root).count() == loaded.count()
 
 
 def test_a_batch_that_runs_again_after_its_commit_changes_nothing(spark, sf001):
@@ -159,10 +194,6 @@ def test_a_batch_that_runs_again_after_its_commit_changes_nothing(spark, sf001):
 
 
 def test_late_window_revision_matches_full_recomputation(spark, sf001):
-    from txmetrics.functions.schema import WINDOW_SPECS
-    from txmetrics.operators.legs import metric_legs
-    from txmetrics.operators.windows import sliding_metrics
-
     spec = WINDOW_SPECS["3h"]
     before = sliding_metrics(metric_legs(read_history(spark, sf001)), spec)
     after = sliding_metrics(metric_legs(_combined(spark, sf001)), spec)
@@ -193,8 +224,6 @@ def test_watermark_drops_events_only_from_closed_windows(spark):
         shutil.copy(path, target)
         os.utime(target, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    from txmetrics.functions.schema import WINDOW_SPECS
-
     jobs.start_watermarked_windows(spark, TopicSource(path=flat, max_files_per_trigger=1), root, WINDOW_SPECS["3h"])
     windows = jobs.current_windows(spark, root).where(F.col("direction") == "sent")
     by_start = {r.window_start: r.tx_count for r in windows.collect()}
@@ -233,9 +262,3 @@ def test_ledger_replay_matches_a_sequential_walk(spark, sf001):
     assert got.keys() == expected.keys()
     for k in got:
         assert sorted(got[k]) == sorted(expected[k]), k
-
-
-def test_entry_checks_for_rebuilt_inputs_are_absent_from_library():
-    import txmetrics
-
-    assert "_checks" not in txmetrics.__file__

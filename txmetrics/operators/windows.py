@@ -78,10 +78,10 @@ def counterparty_islands(panes: DataFrame, n: int) -> DataFrame:
     )
 
 
-def window_segments(panes: DataFrame, n: int, keep_empty: bool = False) -> DataFrame:
+def window_segments(panes: DataFrame, n: int, keep_empty: bool = False, key: list[str] = KEY) -> DataFrame:
     """Runs of consecutive windows with identical metrics.
 
-    Returns ``(user_id, direction, first_window, last_window, tx_count,
+    Returns ``(*key, first_window, last_window, tx_count,
     total_cents, distinct_counterparties)``.  Only non-empty runs unless
     ``keep_empty``; an empty run always follows a non-empty one, and the
     key's final empty run has no ``last_window``.
@@ -91,14 +91,14 @@ def window_segments(panes: DataFrame, n: int, keep_empty: bool = False) -> DataF
     # and a pane that opens or closes an island of windows containing the
     # counterparty moves the distinct count.  A single branch keeps the
     # input to one scan and one shuffle.
-    order = Window.partitionBy("user_id", "direction", "counterparty_id").orderBy("pane")
+    order = Window.partitionBy(*key, "counterparty_id").orderBy("pane")
     gap_before = F.col("pane") - F.lag("pane").over(order)
     gap_after = F.lead("pane").over(order) - F.col("pane")
     opens = F.when(gap_before.isNull() | (gap_before > n), 1).otherwise(0).cast("long")
     closes = F.when(gap_after.isNull() | (gap_after > n), 1).otherwise(0).cast("long")
-    marked = panes.select(*KEY, "pane", "tx_count", "total_cents", opens.alias("opens"), closes.alias("closes"))
+    marked = panes.select(*key, "pane", "tx_count", "total_cents", opens.alias("opens"), closes.alias("closes"))
     all_events = marked.select(
-        *KEY,
+        *key,
         F.inline(
             F.array(
                 F.struct(
@@ -117,13 +117,13 @@ def window_segments(panes: DataFrame, n: int, keep_empty: bool = False) -> DataF
         ),
     )
     events = (
-        all_events.groupBy(*KEY, "idx")
+        all_events.groupBy(*key, "idx")
         .agg(F.sum("dc").alias("dc"), F.sum("ds").alias("ds"), F.sum("dd").alias("dd"))
     )
-    order = Window.partitionBy(*KEY).orderBy("idx")
+    order = Window.partitionBy(*key).orderBy("idx")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = events.select(
-        *KEY,
+        *key,
         F.col("idx").alias("first_window"),
         (F.lead("idx").over(order) - 1).alias("last_window"),
         F.sum("dc").over(running).alias("tx_count"),
@@ -167,6 +167,29 @@ def sliding_from_panes(panes: DataFrame, pane_seconds: int, spec: WindowSpec) ->
     return expand_segments(window_segments(coarse, spec.panes), spec)
 
 
+def changed_windows(new: DataFrame, old: DataFrame, pane_seconds: int, spec: WindowSpec) -> DataFrame:
+    """Every window that holds a pane of ``new``, with its metrics over both pane tables.
+
+    Only panes that share a window with a new one are looked at, so the work
+    follows the number of new panes and not the length of the history.
+    ``new`` and ``old`` hold panes of ``pane_seconds``.
+    """
+    new, n = coarsen_panes(new, pane_seconds, spec.slide), spec.panes
+    order = Window.partitionBy(*KEY).orderBy("pane")
+    moved = new.select(*KEY, "pane").distinct()
+    apart = moved.withColumn("_begins", F.when(F.col("pane") - F.lag("pane").over(order) <= n, 0).otherwise(1))
+    runs = apart.withColumn("_run", F.sum("_begins").over(order)).groupBy(*KEY, "_run").agg((F.min("pane") - (n - 1)).alias("first"), F.max("pane").alias("last"))
+
+    factor = spec.slide // pane_seconds
+    known = old.withColumn("pane", F.floor(F.col("pane") / factor))
+    panes = known.unionByName(new).join(runs.drop("_run"), KEY).where(F.col("pane").between(F.col("first"), F.col("last") + (n - 1)))
+    key = [*KEY, "first", "last"]
+    panes = panes.groupBy(*key, "counterparty_id", "pane").agg(F.sum("tx_count").alias("tx_count"), F.sum("total_cents").alias("total_cents"))
+    segments = window_segments(panes, n, key=key)
+    clipped = segments.withColumn("first_window", F.greatest("first_window", "first")).withColumn("last_window", F.least("last_window", "last"))
+    return expand_segments(clipped.where("first_window <= last_window"), spec)
+
+
 def latest_windows(panes: DataFrame, spec: WindowSpec) -> DataFrame:
     """The non-empty window with the greatest end, per user and direction.
 

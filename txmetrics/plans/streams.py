@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.schema import DECODED_COLUMNS, LIFETIME_COLUMNS, TRANSFER_COLUMNS, WINDOW_SPECS
 from txmetrics.operators import wire
+from txmetrics.operators.lifetime import with_rates
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.tables import new_work_dir, read_history, read_raw_records, table_path
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs
+from txmetrics.streaming.layers import LayeredSnapshots, all_changes
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -37,17 +39,22 @@ def land_raw_messages(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def history_backfill(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The history after loading every not-yet-loaded topic record into it once.
-
-    The stored history is attached as the table's base and read in place;
-    the load adds one segment and logs the offset ranges it covered.
-    """
-    root = folder or new_work_dir(spark, "backfill")
-    history = HistoryTable(spark, f"{root}/history", base=table_path(tables_dir, "transfer_history"))
-    inc.backfill(spark, read_raw_records(spark, tables_dir), history, root)
+    """The history after loading every not-yet-loaded topic record into it once."""
+    history = HistoryTable(spark, folder or new_work_dir(spark, "history"), base=table_path(tables_dir, "transfer_history"))
+    inc.backfill(read_raw_records(spark, tables_dir), history)
     return history.read()
 
 
+def history_compact(spark: SparkSession, tables_dir: str, folder: str | None = None, pieces: int = 10) -> DataFrame:
+    """The history rewritten by event date after it grew by ``pieces`` loads of topic records."""
+    history = HistoryTable(spark, folder or new_work_dir(spark, "history"), base=table_path(tables_dir, "transfer_history"))
+    records = read_raw_records(spark, tables_dir)
+    for piece in range(pieces):
+        history.load(records.where(F.col("offset") % pieces == piece))
+    history.compact()
+    return history.stored().select(*TRANSFER_COLUMNS, "event_date")
+
+
 def stream_lifetime(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Lifetime metrics kept by a stateful streaming aggregate over the topic."""
     root = folder or new_work_dir(spark, "lifetime-stream")
@@ -55,14 +62,21 @@ def stream_lifetime(spark: SparkSession, tables_dir: str, folder: str | None = N
     return SnapshotStore(spark, f"{root}/snapshots").read("lifetime").select(*LIFETIME_COLUMNS)
 
 
+def _processed(spark: SparkSession, tables_dir: str, folder: str | None) -> LayeredSnapshots:
+    """The snapshots after the stream processor took in the topic on top of the stored history."""
+    root = folder or new_work_dir(spark, "processor")
+    jobs.start_processor(spark, TopicSource.from_tables(tables_dir), root, base_history=table_path(tables_dir, "transfer_history"))
+    return LayeredSnapshots(spark, f"{root}/snapshots")
+
+
 def transfer_stream_processor(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The stream processor over the topic on top of the stored history; returns its lifetime snapshot."""
-    root = folder or new_work_dir(spark, "processor")
-    jobs.start_processor(
-        spark, TopicSource.from_tables(tables_dir), root, base_history=table_path(tables_dir, "transfer_history")
-    )
-    store = SnapshotStore(spark, f"{root}/snapshots")
-    return store.read("lifetime").drop("processed_at")
+    return with_rates(_processed(spark, tables_dir, folder).read("lifetime").select(*LIFETIME_COLUMNS))
+
+
+def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The lifetime and window rows that the topic's records changed, in their final state."""
+    return all_changes(_processed(spark, tables_dir, folder))
 
 
 def stream_recent_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ being appended twice, and a stopped job resumes from its checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmetrics.functions.columns import from_cents, mean_from_cents
-from txmetrics.functions.schema import DECODED_COLUMNS, TRANSFER_COLUMNS, WindowSpec
+from txmetrics.functions.schema import DECODED_COLUMNS, WindowSpec
 from txmetrics.operators import recent as rc
 from txmetrics.operators import wire
 from txmetrics.operators.legs import metric_legs
@@ -25,7 +24,7 @@ from txmetrics.operators.lifetime import lifetime_from_state
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.topic import TopicSource, read_stream
-from txmetrics.streaming.refresh import snapshot_tables
+from txmetrics.streaming.layers import LayeredSnapshots
 
 
 @dataclass(frozen=True)
@@ -116,34 +115,21 @@ def start_processor(spark: SparkSession, source: TopicSource, root: str, base_hi
                     trigger: Trigger = Trigger(), wait: bool = True) -> StreamingQuery:
     """Decode, append to history and refresh every snapshot, once per micro-batch.
 
-    Rejects of a batch go to ``root/quarantine``, accepted transfers become
-    a history segment; then lifetime, the four window tables (from the whole
-    history) and the recent tables (from this batch) are written as the next
-    snapshot version and committed together.  A batch without an accepted
-    record leaves the snapshots as they were.  A batch that runs again after
-    its commit is skipped; one that failed before it rewrites its own
-    segment, so nothing counts twice and readers keep the previous version.
+    The history at ``root/history`` takes each record once, whichever job
+    brings it and however often.  Then the snapshots at ``root/snapshots``
+    catch up with it: a batch writes only the lifetime and window rows that it
+    changes, and the recent tables, and one step makes them visible together.
+    So a batch that runs again after a failure goes on where the last one
+    stopped, and one without an accepted record leaves the snapshots as they were.
     """
     history = HistoryTable(spark, f"{root}/history", base=base_history)
-    store = SnapshotStore(spark, f"{root}/snapshots")
+    snapshots = LayeredSnapshots(spark, f"{root}/snapshots")
+    if snapshots.latest_version() is None:
+        snapshots.build(history)
 
     def batch(records: DataFrame, batch_id: int) -> None:
-        label = batch_label(records, batch_id)
-        if store.has_batch(label):
-            return
-        classified = records.transform(wire.classify).persist()
-        try:
-            rejected = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-            rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={label}")
-            accepted = classified.where(F.col("reason").isNull()).select(*TRANSFER_COLUMNS)
-            if accepted.isEmpty():
-                return
-            history.append(accepted, f"batch-{label}")
-            processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            tables = snapshot_tables(history.read(), accepted, processed_at)
-            store.write(tables, batch=label, coalesce={"recent_activity": 1, "recent_users": 1})
-        finally:
-            classified.unpersist()
+        history.load(records)
+        snapshots.catch_up(history)
 
     writer = read_stream(spark, source).writeStream.foreachBatch(batch)
     return _finish(_run(writer, f"{root}/_checkpoint", trigger, "transfer_processor"), wait)
