@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tests.compare import assert_same, duckdb_result
-from txmetrics.operators import features, trails
+from txmetrics.operators import features, scoring, trails
 from txmetrics.plans import fraud
 
 TRANSFERS = "tx_id string, send_id string, receive_id string, amount double, event_time timestamp, tx_type string"
@@ -52,3 +52,13 @@ def test_without_labels_there_is_no_trail(spark):
     rows = [("1", "a", "b", 1.0, dt.datetime(2024, 1, 1), None)]
     got = trails.money_trail(spark, spark.createDataFrame(rows, TRANSFERS), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trail")
     assert got.count() == 0 and got.columns[-1] == "hops"
+
+
+def test_scores_find_later_fraud(spark, data_root):
+    scored = fraud.fraud_alert_classifier(spark, f"{data_root}/sf0.01").persist()
+    precision, recall = scoring.precision_and_recall(scored)
+    assert scored.count() > 2_000 and precision >= 0.7 and recall >= 0.8
+    # What happens later teaches nothing: without a label before the split every score is 0.
+    features = spark.createDataFrame([(str(i), "a", "b", 1.0, dt.datetime(2024, 1, 1 + i), None if i < 9 else "fraud_alert") for i in range(10)], TRANSFERS)
+    later = scoring.fraud_scores(fraud.features.transfer_features(features)).collect()
+    assert [(r.tx_id, r.is_fraud, r.score) for r in sorted(later, key=lambda r: r.tx_id)] == [("8", False, 0.0), ("9", True, 0.0)]

@@ -1,9 +1,11 @@
 """Streaming and incremental jobs against their batch equivalents."""
 
 import datetime as dt
+import math
 import tempfile
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from txmetrics.sources.tables import read_history, read_raw_records
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs, layers
+from txmetrics.streaming.refresh import repair_snapshots
 
 
 def _rows(df):
@@ -262,3 +265,36 @@ def test_ledger_replay_matches_a_sequential_walk(spark, sf001):
     assert got.keys() == expected.keys()
     for k in got:
         assert sorted(got[k]) == sorted(expected[k]), k
+
+
+def test_each_alert_is_written_once_with_what_was_known_before(spark, data_root):
+    tables, root = f"{data_root}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history, source = read_history(spark, tables), _split_topic(spark, tables)
+    jobs.start_fraud_alerts(spark, source, history, root)
+    jobs.start_fraud_alerts(spark, source, history.limit(0), root)  # a restart keeps what it knew
+    limit = np.quantile([r.amount for r in history.select("amount").collect() if r.amount == r.amount], 0.95)
+    sent, pairs = {}, set()
+    for r in history.collect():
+        pairs.add((r.send_id, r.receive_id))
+        if math.isfinite(r.amount):
+            sent.setdefault(r.send_id, []).append(r.amount)
+    expected = []
+    for r in wire.decode(read_raw_records(spark, tables)).collect():
+        flag = "FRAUD" if r.tx_type == "fraud_alert" else "HIGH" if r.amount >= limit else None
+        if flag:
+            own = sent.get(r.send_id)
+            mean = pytest.approx(sum(own) / len(own)) if own else None
+            expected.append((r.partition, r.offset, r.tx_id, r.send_id, r.receive_id, r.amount, r.event_time, flag, own and len(own), mean, (r.send_id, r.receive_id) in pairs))
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/alerts").collect()) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_repair_replaces_all_snapshots_and_finds_nothing_the_second_time(spark, data_root):
+    tables, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    repaired = read_history(spark, tables).distinct()
+    old, new = ({(r.user_id, r.direction): r for r in lifetime_metrics(t).collect()} for t in (read_history(spark, tables), repaired))
+    expected = [(*k, r.tx_count, new[k].tx_count, r.total_amount, new[k].total_amount) for k, r in old.items() if r.tx_count != new[k].tx_count]
+    assert expected and _rows(streams.snapshot_repair(spark, tables, root)) == sorted(expected)
+    store = SnapshotStore(spark, root)
+    for table, whole in _expected_snapshots(repaired).items():
+        assert _rows(store.read(table).select(*whole.columns)) == _rows(whole)
+    assert repair_snapshots(store, repaired).count() == 0

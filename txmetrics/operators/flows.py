@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions.columns import cents, from_cents, is_finite, mean_from_cents, utc_day, utc_hour
-from txmetrics.functions.schema import FRAUD_LABEL
+from txmetrics.functions.schema import FRAUD_LABEL, TRANSFER_COLUMNS
 from txmetrics.operators.legs import metric_legs
 from txmetrics.operators.lifetime import lifetime_metrics
 
@@ -147,3 +147,8 @@ def fraud_alert_review(transfers: DataFrame) -> DataFrame:
     out = flagged.join(sender, flagged["send_id"] == sender["_s"], "left")
     out = out.join(receiver, out["receive_id"] == receiver["_r"], "left")
     return out.drop("_s", "_r")
+
+
+def without_replays(transfers: DataFrame) -> DataFrame:
+    """One row of each group that is equal in all columns (NULL equals NULL and NaN equals NaN): replayed batches append such copies."""
+    return transfers.dropDuplicates(TRANSFER_COLUMNS)

@@ -78,13 +78,14 @@ def counterparty_islands(panes: DataFrame, n: int) -> DataFrame:
     )
 
 
-def window_segments(panes: DataFrame, n: int, keep_empty: bool = False, key: list[str] = KEY) -> DataFrame:
+def window_segments(panes: DataFrame, n: int, keep_empty: bool = False, key: list[str] = KEY, weight: str | None = None) -> DataFrame:
     """Runs of consecutive windows with identical metrics.
 
     Returns ``(*key, first_window, last_window, tx_count,
     total_cents, distinct_counterparties)``.  Only non-empty runs unless
     ``keep_empty``; an empty run always follows a non-empty one, and the
-    key's final empty run has no ``last_window``.
+    key's final empty run has no ``last_window``.  A counterparty counts as 1
+    or as what its column ``weight`` says.
     """
     # One pass over each counterparty's panes yields every event: the pane's
     # count and cents enter at its first window and leave after its last,
@@ -94,8 +95,9 @@ def window_segments(panes: DataFrame, n: int, keep_empty: bool = False, key: lis
     order = Window.partitionBy(*key, "counterparty_id").orderBy("pane")
     gap_before = F.col("pane") - F.lag("pane").over(order)
     gap_after = F.lead("pane").over(order) - F.col("pane")
-    opens = F.when(gap_before.isNull() | (gap_before > n), 1).otherwise(0).cast("long")
-    closes = F.when(gap_after.isNull() | (gap_after > n), 1).otherwise(0).cast("long")
+    one = F.lit(1) if weight is None else F.col(weight)
+    opens = F.when(gap_before.isNull() | (gap_before > n), one).otherwise(0).cast("long")
+    closes = F.when(gap_after.isNull() | (gap_after > n), one).otherwise(0).cast("long")
     marked = panes.select(*key, "pane", "tx_count", "total_cents", opens.alias("opens"), closes.alias("closes"))
     all_events = marked.select(
         *key,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.schema import DECODED_COLUMNS, LIFETIME_COLUMNS, TRANSFER_COLUMNS, WINDOW_SPECS
 from txmetrics.operators import wire
+from txmetrics.operators.flows import without_replays
 from txmetrics.operators.lifetime import with_rates
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
@@ -22,6 +23,7 @@ from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs
 from txmetrics.streaming.layers import LayeredSnapshots, all_changes
+from txmetrics.streaming.refresh import refresh_snapshots, repair_snapshots
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -79,6 +81,20 @@ def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str | No
     return all_changes(_processed(spark, tables_dir, folder))
 
 
+def stream_fraud_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Alerts for the topic's transfers, measured against the stored history."""
+    root = folder or new_work_dir(spark, "fraud-alerts")
+    jobs.start_fraud_alerts(spark, TopicSource.from_tables(tables_dir), read_history(spark, tables_dir), root)
+    return spark.read.parquet(f"{root}/alerts")
+
+
+def snapshot_repair(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whose lifetime figures were wrong in snapshots of a history with replayed batches, once they are repaired."""
+    history = read_history(spark, tables_dir)
+    store = refresh_snapshots(spark, history, folder or new_work_dir(spark, "snapshots"))
+    return repair_snapshots(store, without_replays(history))
+
+
 def stream_recent_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Recent activity of the latest micro-batch with accepted transfers."""
     root = folder or new_work_dir(spark, "recent-tables")

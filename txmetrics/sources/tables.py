@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from txmetrics.functions.schema import RAW_RECORD_SCHEMA, TRANSFER_COLUMNS
+from txmetrics.functions.schema import RAW_RECORD_SCHEMA
+from txmetrics.sources.history import HistoryTable
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,8 +21,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accepted-transfer history: ten message fields plus ``event_time``."""
-    return spark.read.parquet(table_path(tables_dir, "transfer_history")).select(*TRANSFER_COLUMNS)
+    """The accepted-transfer history: ten message fields plus ``event_time``.
+
+    Transfers that a processor or backfill with the same folder loaded into
+    ``history`` there are part of it.
+    """
+    return HistoryTable(spark, f"{tables_dir.rstrip('/')}/history", base=table_path(tables_dir, "transfer_history")).read()
 
 
 def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmetrics.functions.columns import from_cents, mean_from_cents
-from txmetrics.functions.schema import DECODED_COLUMNS, WindowSpec
+from txmetrics.functions.schema import DECODED_COLUMNS, SENT, WindowSpec
 from txmetrics.operators import recent as rc
 from txmetrics.operators import wire
+from txmetrics.operators.anomaly import anomaly_threshold, flag_anomalies
 from txmetrics.operators.legs import metric_legs
-from txmetrics.operators.lifetime import lifetime_from_state
+from txmetrics.operators.lifetime import lifetime_from_state, lifetime_metrics
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.topic import TopicSource, read_stream
 from txmetrics.streaming.layers import LayeredSnapshots
 
 
+ALERT_COLUMNS = ["partition", "offset", "tx_id", "send_id", "receive_id", "amount", "event_time", "anomaly", "sender_sent_count", "sender_sent_avg", "paid_before"]
+
+
 @dataclass(frozen=True)
 class Trigger:
     """``processing_time`` such as ``"10 seconds"``; otherwise drain what is available and stop."""
@@ -163,6 +167,34 @@ def start_recent_tables(spark: SparkSession, source: TopicSource, root: str, tri
     return _finish(_run(writer, f"{root}/_checkpoint", trigger, "recent_tables"), wait)
 
 
+# --- fraud alerts -----------------------------------------------------------------------
+
+
+def start_fraud_alerts(spark: SparkSession, source: TopicSource, history: DataFrame, root: str, trigger: Trigger = Trigger(),
+                       wait: bool = True) -> StreamingQuery:
+    """Write an alert to ``root/alerts`` for each new transfer that is labelled as fraud or unusually high.
+
+    What the alerts are measured against is taken from ``history`` at the first
+    start and kept at ``root/known``: the threshold, what each sender sent
+    before, and who paid whom.  Alerts hold no state, so the file sink alone
+    makes sure that each one is written once, across failures and restarts.
+    """
+    known = SnapshotStore(spark, f"{root}/known")
+    if known.latest_version() is None:
+        threshold, _ = anomaly_threshold(history)
+        sent = lifetime_metrics(history).where(F.col("direction") == SENT)
+        known.write({
+            "threshold": spark.createDataFrame([(threshold,)], "amount double"),
+            "senders": sent.select(F.col("user_id").alias("send_id"), F.col("tx_count").alias("sender_sent_count"), F.col("avg_amount").alias("sender_sent_avg")),
+            "pairs": history.select("send_id", "receive_id").distinct().withColumn("known", F.lit(True)),
+        })
+    flagged = flag_anomalies(wire.decode(read_stream(spark, source)), known.read("threshold").first()[0]).where(F.col("anomaly") != "")
+    alerts = flagged.join(known.read("senders"), "send_id", "left").join(known.read("pairs"), ["send_id", "receive_id"], "left")
+    alerts = alerts.withColumn("paid_before", F.coalesce("known", F.lit(False))).select(*ALERT_COLUMNS)
+    writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
+    return _finish(_run(writer, f"{root}/_checkpoint", trigger, "fraud_alerts"), wait)
+
+
 # --- stateful lifetime ------------------------------------------------------------------
 
 
@@ -255,6 +287,7 @@ def current_windows(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "Trigger",
     "current_windows",
+    "start_fraud_alerts",
     "start_lifetime_stream",
     "start_processor",
     "start_quarantine",

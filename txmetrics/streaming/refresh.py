@@ -56,6 +56,21 @@ def refresh_snapshots(spark: SparkSession, history: DataFrame, folder: str | Non
     return store
 
 
+def repair_snapshots(store: SnapshotStore, repaired: DataFrame) -> DataFrame:
+    """Replace all snapshots by those of the ``repaired`` history and return whose lifetime count was wrong.
+
+    The comparison with the old lifetime table is stored with the new tables
+    as ``repairs``, and all of them become visible together.
+    """
+    old = store.read("lifetime")
+    tables = snapshot_tables(repaired, repaired, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    key = ["user_id", "direction"]
+    stored, now = (t.select(*key, F.col("tx_count").alias(f"{name}_count"), F.col("total_amount").alias(f"{name}_total")) for name, t in (("stored", old), ("repaired", tables["lifetime"])))
+    changed = stored.join(now, key).where("stored_count <> repaired_count")
+    tables["repairs"] = changed.select(*key, "stored_count", "repaired_count", "stored_total", "repaired_total")
+    return store.read("repairs", version=store.write(tables, coalesce={"recent_activity": 1, "recent_users": 1}))
+
+
 def dedupe_windows(windows: DataFrame) -> DataFrame:
     """One row per (user, direction, window end): the most recently processed one."""
     best = windows.groupBy("user_id", "direction", "window_end").agg(
