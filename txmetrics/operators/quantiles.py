@@ -6,7 +6,7 @@ would meet in a single task.  Selection by bucket refinement keeps the work
 distributed: each round counts values per equal-width bucket with a normal
 aggregation (map-side combined), brings only the bucket histogram to the
 driver, and narrows the search to the bucket that holds the wanted rank.
-Rounds stop when the remaining bucket holds few values or a single one.
+Rounds stop when all values left are equal.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-SMALL_ENOUGH = 20_000
 
 
 def _bucket(lo: float, hi: float) -> Column:
@@ -30,13 +29,10 @@ def _select_rank(finite: DataFrame, k: int) -> float:
     """Value of rank ``k`` (0-based, ascending) among the finite values ``v``."""
     scope = finite
     while True:
-        stats = scope.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+        stats = scope.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        lo, hi = stats["lo"], stats["hi"]
         if lo == hi:
             return lo
-        if n <= SMALL_ENOUGH:
-            values = sorted(r[0] for r in scope.collect())
-            return values[k]
         bucket = _bucket(lo, hi)
         histogram = sorted(tuple(r) for r in scope.groupBy(bucket.alias("b")).count().collect())
         below = 0
