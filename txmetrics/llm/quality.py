@@ -222,7 +222,8 @@ def without_outliers(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the fixed rules and are no outliers of their source.
 
     Whole rows travel in one column, so further columns may have any name.
+    They are stored once with their statistics, which cost far more to work out than to read.
     """
-    measured = docs.select(F.struct("*").alias("row"), "lang", "source", text_statistics(F.col("text")).alias("stats"))
+    measured = checkpointed(docs.select(F.struct("*").alias("row"), "lang", "source", text_statistics(F.col("text")).alias("stats")))
     estimates = fit_outliers(measured.select("lang", "source", "stats"))
     return judged(measured, estimates).where("kept").select("row.*")
