@@ -6,8 +6,9 @@ determinant estimate describes the bulk: starting from medians, the half of
 the texts nearest to the current centre gives the next centre and
 covariance, again and again.  Junk cannot shift such an estimate while it
 makes up less than half.  Texts whose Mahalanobis distance from their
-source's bulk is too large are rejected.  A language with few texts is held
-against the bulk of all texts, moved to its own usual word length.
+source's bulk is too large are rejected.  Few texts say little about their
+source, so each source leans on its language, and each language on all
+texts, the more the fewer texts it has.
 
 Everything is DataFrame expressions.  Distances come from a Cholesky factor
 that is itself computed in columns, and the nearest half is cut with a
@@ -35,8 +36,10 @@ SPREAD = {"word_length": 0.05, "symbols": 0.04, "dup_lines": 0.15, "repeats": 0.
 MAX_DISTANCE = 36.0
 #: The variance of the nearest half of a four-part normal vector, multiplied by this, is that of the whole.
 HALF_TO_WHOLE = 2.11
-#: Sources with fewer texts are pooled by language, and languages with fewer borrow the estimate over all texts.
-MIN_TEXTS = 40
+#: The estimate of the next wider pool counts as much as so many of a pool's own texts.
+WIDER_POOL_WEIGHT = 40
+#: Usual word length is a trait of each language, so there all texts together count as one more text only.
+WIDER_WORD_LENGTH_WEIGHT = 1
 #: The pool of all texts; no language or source has this key.
 EVERYTHING = "*"
 CONCENTRATION_STEPS = 3
@@ -127,19 +130,19 @@ def _distance(vector: Column, estimate: Column) -> Column:
 
 
 def _start(vectors: DataFrame) -> DataFrame:
-    """Medians, and interquartile ranges as if the parts were independent."""
+    """Medians, and the variances that interquartile ranges suggest, as if the parts were independent."""
     quartiles = [F.percentile_approx(F.col("vector")[name], [0.25, 0.5, 0.75], 1000).alias(name) for name in SPREAD]
-    found = vectors.groupBy("pool").agg(F.count("*").alias("texts"), *quartiles)
+    found = vectors.groupBy("pool", "wider").agg(F.count("*").alias("texts"), *quartiles)
     fields = [F.col(name)[1].alias(f"mean_{i}") for i, name in enumerate(SPREAD)]
-    for i, (name, least) in enumerate(SPREAD.items()):
-        fields += [F.lit(0.0).alias(f"inverse_{i}_{j}") for j in range(i)]
-        fields.append((1 / F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(least))).alias(f"inverse_{i}_{i}"))
-    return found.select("pool", "texts", F.struct(*fields).alias("estimate"))
+    for i, name in enumerate(SPREAD):
+        fields += [F.lit(0.0).alias(f"cov_{i}_{j}") for j in range(i)]
+        fields.append((F.pow((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(2)) / HALF_TO_WHOLE).alias(f"cov_{i}_{i}"))
+    return found.select("pool", "wider", "texts", *fields)
 
 
 def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the half of each pool that is nearest by the given estimates."""
-    near = vectors.join(broadcast_if_small(estimates), "pool").select("pool", "vector", _distance(F.col("vector"), F.col("estimate")).alias("distance"))
+    """Mean and covariance of the half of each pool that is nearest by the given estimates."""
+    near = vectors.join(broadcast_if_small(estimates), "pool").select("pool", "wider", "vector", _distance(F.col("vector"), F.col("estimate")).alias("distance"))
     near = near.withColumn("cell", F.floor(CELLS * F.log(F.col("distance") + 1e-6)))
     cells = near.groupBy("pool", "cell").agg(F.count("*").alias("n"))
     upward = Window.partitionBy("pool").orderBy("cell")
@@ -150,7 +153,29 @@ def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     value = [F.col("vector")[name] for name in names]
     moments = [F.avg(value[i]).alias(f"mean_{i}") for i in range(len(names))]
     moments += [F.covar_pop(value[i], value[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    return _factored(checkpointed(half.groupBy("pool").agg(F.max("texts").alias("texts"), *moments)))
+    return half.groupBy("pool", "wider").agg(F.max("texts").alias("texts"), *moments)
+
+
+def _supported(moments: DataFrame) -> DataFrame:
+    """The moments of each pool, averaged with those of the next wider one by numbers of texts.
+
+    Sources lean on languages that already lean on all texts.
+    """
+    names = [c for c in moments.columns if c.startswith(("mean_", "cov_"))]
+
+    def averaged(pools: DataFrame, word_length_weight: int) -> DataFrame:
+        def average(name: str) -> Column:
+            weight = word_length_weight if name == "mean_0" else WIDER_POOL_WEIGHT
+            return ((F.col("texts") * F.col(name) + weight * F.col("support")[name]) / (F.col("texts") + weight)).alias(name)
+
+        return pools.select("pool", "wider", "texts", *map(average, names))
+
+    support = F.struct(*names).alias("support")
+    everything = moments.where(F.col("wider").isNull())
+    # The pool of all texts is one row.
+    languages = averaged(moments.where(F.col("wider") == EVERYTHING).crossJoin(F.broadcast(everything.select(support))), WIDER_WORD_LENGTH_WEIGHT)
+    sources = moments.where(F.col("wider") != EVERYTHING).join(broadcast_if_small(languages.select(F.col("pool").alias("wider"), support)), "wider")
+    return everything.unionByName(languages).unionByName(averaged(sources, WIDER_POOL_WEIGHT))
 
 
 def _factored(found: DataFrame) -> DataFrame:
@@ -170,43 +195,29 @@ def _factored(found: DataFrame) -> DataFrame:
 
 
 def fit_outliers(measured: DataFrame) -> DataFrame:
-    """One estimate for each language, and for each source with enough texts, from ``measured(lang, source, stats)``.
+    """One estimate for each source of each language, for each language and for all texts, from ``measured(lang, source, stats)``.
 
     Texts that fail the fixed rules take no part.
     """
     good = measured.where(~fails_rules(F.col("stats")))
-    pools = F.explode(F.array(_pool(F.col("lang"), F.col("source")), _pool(F.col("lang")), F.lit(EVERYTHING)))
-    vectors = checkpointed(good.select(pools.alias("pool"), _vector(F.col("stats")).alias("vector")))
-    started = checkpointed(_start(vectors))
-    estimates = started.where(F.col("texts") >= MIN_TEXTS)
+    source, language = _pool(F.col("lang"), F.col("source")), _pool(F.col("lang"))
+    pools = F.array(_fields(pool=source, wider=language), _fields(pool=language, wider=F.lit(EVERYTHING)), _fields(pool=F.lit(EVERYTHING), wider=F.lit(None).cast("string")))
+    vectors = checkpointed(good.select(F.inline(pools), _vector(F.col("stats")).alias("vector")))
+    moments = checkpointed(_start(vectors))
     for _ in range(CONCENTRATION_STEPS):
-        estimates = checkpointed(_concentrated(vectors, estimates))
-    return checkpointed(estimates.unionByName(_borrowed(started.where(F.col("texts") < MIN_TEXTS), estimates)))
-
-
-def _borrowed(small: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Estimates for languages with few texts: that over all texts, or its start where all texts are few.
-
-    Only word length is a trait of the language.  Its centre is the mean of
-    the language's median, once for each text, and the common centre, once.
-    """
-    everything = F.col("pool") == EVERYTHING
-    common = estimates.where(everything).unionByName(small.where(everything)).select(F.col("estimate").alias("common"))
-    languages = small.where(~everything & F.get_json_object("pool", "$.own").isNull())
-    centre = (F.col("texts") * F.col("estimate")["mean_0"] + F.col("common")["mean_0"]) / (F.col("texts") + 1)
-    return languages.crossJoin(F.broadcast(common)).select("pool", "texts", F.col("common").withField("mean_0", centre).alias("estimate"))
+        estimates = checkpointed(_factored(_supported(moments)))
+        moments = checkpointed(_concentrated(vectors, estimates))
+    return checkpointed(_factored(_supported(moments)))
 
 
 def judged(measured: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``measured`` plus ``failed`` (a fixed rule), ``distance`` (null where no text of the language passes the fixed rules) and ``kept``."""
-    own = broadcast_if_small(estimates.select(F.col("pool").alias("_own"), F.col("estimate").alias("_own_estimate")))
-    wide = broadcast_if_small(estimates.select(F.col("pool").alias("_wide"), F.col("estimate").alias("_wide_estimate")))
-    found = measured.join(own, _pool(F.col("lang"), F.col("source")) == F.col("_own"), "left")
-    found = found.join(wide, _pool(F.col("lang")) == F.col("_wide"), "left")
-    distance = _distance(_vector(F.col("stats")), F.coalesce("_own_estimate", "_wide_estimate"))
+    """``measured`` plus ``failed`` (a fixed rule), ``distance`` (null where no text of the source passes the fixed rules) and ``kept``."""
+    own = broadcast_if_small(estimates.select(F.col("pool").alias("_pool"), F.col("estimate").alias("_estimate")))
+    found = measured.join(own, _pool(F.col("lang"), F.col("source")) == F.col("_pool"), "left")
+    distance = _distance(_vector(F.col("stats")), F.col("_estimate"))
     found = found.withColumn("failed", fails_rules(F.col("stats"))).withColumn("distance", distance)
     kept = ~F.col("failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return found.withColumn("kept", kept).drop("_own", "_own_estimate", "_wide", "_wide_estimate")
+    return found.withColumn("kept", kept).drop("_pool", "_estimate")
 
 
 def quality_report(spark, tables_dir: str) -> DataFrame:
