@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import time
 
@@ -163,6 +164,22 @@ def test_url_rules(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_thousands_of_url_rules_equal_trying_each_one(spark):
+    dice = random.Random(4)
+    word = lambda: dice.choice("abcdefgh") + dice.choice("xyz") + str(dice.randrange(9))
+    sites = {f"{word()}.{dice.choice(['com', 'org'])}/{dice.choice(['', word() + '/', word()])}" for _ in range(3_000)}
+    rules = tuple(urls.site_rule(dice.choice(["allow", "block"]), site) for site in sorted(sites)) + tuple(urls.word_rule("block", word()) for _ in range(20))
+    pages = [f"http://{dice.choice(['', 'www.'])}{word()}.{dice.choice(['com', 'org', 'net'])}/{word()}/{word().upper()}" for _ in range(300)]
+    got = urls.judged_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"), rules)
+    assert got.count() == len(pages)
+    for row in got.collect():
+        address = f"//{row.host}{row.path}"
+        fitting = [r for r in rules if re.search(r.pattern, address)]
+        best = max(fitting, key=lambda r: (r.listed, len(r.name), r.action == "allow", r.name), default=None)
+        assert (row.rule or row.word, row.verdict) == ((best.name, best.action) if best else (None, "allow")), address
+    assert urls.judged_urls(spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string"), ()).first().verdict == "allow"
+
+
 def test_ids_equal_the_library_also_around_long_blank_runs():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, library = tokens.encoder(path), tokenizers.Tokenizer.from_file(path)

@@ -3,12 +3,16 @@
 A rule is a regular expression with an action.  Testing every rule on every
 URL does not scale with the number of rules, so each rule is filed under the
 one of its literal tokens that the fewest URLs hold.  A URL looks up its own
-tokens, and only the rules filed there run their expression.
+tokens, and only the rules filed there run their expression.  The files are
+one constant array, addressed by each token's checksum, so that a lookup
+takes as long with a hundred thousand rules as with ten.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +20,8 @@ from pyspark.sql import functions as F
 
 from txmetrics.sources.tables import table_path
 
-#: More rules than this belong in a table that is joined, not in the query itself.
-MAX_RULES = 500
+#: A filed rule: what the choice between matching rules goes by, in that order, then the way to match it.
+FILED_RULE = "struct<listed: boolean, length: int, allows: boolean, name: string, token: string, pattern: string>"
 
 
 @dataclass(frozen=True)
@@ -75,24 +79,19 @@ def matching_rule(address: Column, rules: tuple[Rule, ...], counts: dict[str, in
 
     Listed rules go before others, then the longest name, then an ``allow``.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules")
-    filed: dict[str, list[Rule]] = {}
+    files: list[list[dict]] = [[] for _ in range(2 * len(rules) + 1)]
     for rule in rules:
         rarest = min((t.lower() for t in rule.tokens), key=lambda t: (counts.get(t, 0), t))
-        filed.setdefault(rarest, []).append(rule)
-
-    def candidates(token: str) -> Column:
-        return F.array(*[
-            F.when(address.rlike(rule.pattern), F.named_struct(
-                F.lit("listed"), F.lit(rule.listed), F.lit("length"), F.lit(len(rule.name)), F.lit("allows"), F.lit(rule.action == "allow"), F.lit("name"), F.lit(rule.name),
-            ))
-            for rule in filed[token]
-        ])
-
-    tokens = _tokens(address)
-    found = [F.when(F.array_contains(tokens, token), F.array_max(candidates(token))) for token in sorted(filed)]
-    return F.array_max(F.array(*found)) if found else F.lit(None)
+        files[zlib.crc32(rarest.encode()) % len(files)].append(
+            {"listed": rule.listed, "length": len(rule.name), "allows": rule.action == "allow", "name": rule.name, "token": rarest, "pattern": rule.pattern}
+        )
+    filed = F.from_json(F.lit(json.dumps(files)), f"array<array<{FILED_RULE}>>")
+
+    def best(token: Column) -> Column:
+        candidates = F.get(filed, (F.crc32(token) % len(files)).cast("int"))
+        return F.array_max(F.filter(candidates, lambda rule: (rule["token"] == token) & F.rlike(address, rule["pattern"])))
+
+    return F.array_max(F.transform(_tokens(address), best))
 
 
 def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + WORD_RULES) -> DataFrame:
