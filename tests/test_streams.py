@@ -298,3 +298,13 @@ def test_repair_replaces_all_snapshots_and_finds_nothing_the_second_time(spark,
     for table, whole in _expected_snapshots(repaired).items():
         assert _rows(store.read(table).select(*whole.columns)) == _rows(whole)
     assert repair_snapshots(store, repaired).count() == 0
+
+
+def test_batch_times_are_measured_for_growing_histories(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    found = streams.stream_processor_latency(spark, tables).orderBy("history_rows", "batch_id").collect()
+    sizes = sorted({r.history_rows for r in found})
+    stored, records = (spark.read.parquet(f"{tables}/{name}.parquet").count() for name in ("transfer_history", "wire_messages"))
+    assert len(sizes) == 3 and sizes[-1] == stored and abs(sizes[0] / stored - 0.25) < 0.02
+    assert all(sum(r.input_rows for r in found if r.history_rows == size) == records for size in sizes)
+    assert all(0 < r.processing_ms <= r.batch_ms for r in found)

@@ -22,6 +22,7 @@ from txmetrics.sources.tables import new_work_dir, read_history, read_raw_record
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs
+from txmetrics.streaming.latency import processor_latency
 from txmetrics.streaming.layers import LayeredSnapshots, all_changes
 from txmetrics.streaming.refresh import refresh_snapshots, repair_snapshots
 
@@ -76,6 +77,12 @@ def transfer_stream_processor(spark: SparkSession, tables_dir: str, folder: str
     return with_rates(_processed(spark, tables_dir, folder).read("lifetime").select(*LIFETIME_COLUMNS))
 
 
+def stream_processor_latency(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The stream processor's batch times over the topic, on top of a quarter, half and all of the stored history."""
+    root = folder or new_work_dir(spark, "latency")
+    return processor_latency(spark, TopicSource.from_tables(tables_dir), read_history(spark, tables_dir), root)
+
+
 def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The lifetime and window rows that the topic's records changed, in their final state."""
     return all_changes(_processed(spark, tables_dir, folder))
