@@ -19,7 +19,7 @@ from txmetrics.operators.lifetime import with_rates
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
 from txmetrics.sources.tables import new_work_dir, read_history, read_raw_records, table_path
-from txmetrics.sources.topic import TopicSource
+from txmetrics.sources.topic import TopicSource, read_batch
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs
 from txmetrics.streaming.latency import processor_latency
@@ -44,7 +44,7 @@ def land_raw_messages(spark: SparkSession, tables_dir: str, folder: str | None =
 def history_backfill(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The history after loading every not-yet-loaded topic record into it once."""
     history = HistoryTable(spark, folder or new_work_dir(spark, "history"), base=table_path(tables_dir, "transfer_history"))
-    inc.backfill(read_raw_records(spark, tables_dir), history)
+    inc.backfill(read_batch(spark, TopicSource.from_tables(tables_dir)), history)
     return history.read()
 
 
