@@ -59,6 +59,23 @@ def _split_topic(spark, tables, parts=3):
     return TopicSource(path=folder, max_files_per_trigger=1)
 
 
+def _tables_in_folders(tables):
+    """A copy of the tables in which each is a folder of two files, as Spark writes large ones."""
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("transfer_history", "wire_messages"):
+        table, folder = pq.read_table(f"{tables}/{name}.parquet"), Path(copy, f"{name}.parquet")
+        folder.mkdir()
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), folder / "part-0.parquet")
+        pq.write_table(table.slice(half), folder / "part-1.parquet")
+    return copy
+
+
+def test_raw_landing_reads_a_topic_stored_as_a_folder(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert _rows(streams.land_raw_messages(spark, _tables_in_folders(tables))) == _rows(read_raw_records(spark, tables))
+
+
 def test_quarantine_equals_batch_decoding(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.start_quarantine(spark, _split_topic(spark, sf001), root)
