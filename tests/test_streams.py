@@ -76,6 +76,15 @@ def test_raw_landing_reads_a_topic_stored_as_a_folder(spark, data_root):
     assert _rows(streams.land_raw_messages(spark, _tables_in_folders(tables))) == _rows(read_raw_records(spark, tables))
 
 
+@pytest.mark.parametrize("job", [
+    "stream_decode_quarantine",
+])
+def test_a_topic_in_a_folder_gives_what_one_file_gives(spark, data_root, job):
+    tables, text = f"{data_root}/sf0.001", lambda df: sorted(str(tuple(r)) for r in df.collect())
+    found = text(getattr(streams, job)(spark, _tables_in_folders(tables)))
+    assert found and found == text(getattr(streams, job)(spark, tables))
+
+
 def test_quarantine_equals_batch_decoding(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.start_quarantine(spark, _split_topic(spark, sf001), root)
