@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from txmetrics.functions.schema import RAW_RECORD_SCHEMA, WINDOW_SPECS
+from txmetrics.functions.schema import RAW_RECORD_SCHEMA, TRANSFER_SCHEMA, WINDOW_SPECS
 from txmetrics.operators import wire
 from txmetrics.operators.legs import metric_legs
 from txmetrics.operators.lifetime import lifetime_metrics
@@ -335,3 +335,18 @@ def test_batch_times_are_measured_for_growing_histories(spark, data_root):
     assert len(sizes) == 3 and sizes[-1] == stored and abs(sizes[0] / stored - 0.25) < 0.02
     assert all(sum(r.input_rows for r in found if r.history_rows == size) == records for size in sizes)
     assert all(0 < r.processing_ms <= r.batch_ms for r in found)
+
+
+def _one_transfer(spark):
+    """A made-up transfer, which lies in 168 windows of 7 days for either party."""
+    values = ["x", "app", "x", "x", "a", "b", 1.0, "", "transfer", "1", dt.datetime(2024, 1, 1)]
+    return spark.createDataFrame([tuple(values)], TRANSFER_SCHEMA)
+
+
+def test_layers_store_equal_windows_as_one_row(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _one_transfer(spark).write.parquet(f"{root}/base")
+    snapshots = layers.LayeredSnapshots(spark, f"{root}/snapshots")
+    snapshots.build(HistoryTable(spark, f"{root}/history", base=f"{root}/base"))
+    assert spark.read.parquet(f"{root}/snapshots/{snapshots._state()['base']}/windowed_7d").count() == 2
+    assert snapshots.read("windowed_7d").count() == 2 * 168

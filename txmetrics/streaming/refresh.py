@@ -33,20 +33,28 @@ def snapshot_tables(history: DataFrame, recent_source: DataFrame, processed_at:
     ``history`` feeds lifetime and window tables; ``recent_source`` (the
     latest micro-batch in a stream, the history in batch use) feeds the
     recent tables.  All four window specs are derived from one 30-minute
-    pane table.
+    pane table, which is written first, and come as runs of windows with
+    identical metrics.
     """
     stamp = F.lit(processed_at).cast("timestamp")
     legs = metric_legs(history)
     base_slide = WINDOW_SPECS["3h"].slide
-    panes = win.counterparty_panes(legs, base_slide)
+    panes = _written(win.counterparty_panes(legs, base_slide), "panes")
     tables = {"lifetime": with_rates(lifetime_metrics(history)).withColumn("processed_at", stamp)}
     for label, spec in WINDOW_SPECS.items():
-        tables[f"windowed_{label}"] = win.sliding_from_panes(panes, base_slide, spec).withColumn("processed_at", stamp)
+        tables[f"windowed_{label}"] = win.runs_from_panes(panes, base_slide, spec).withColumn("processed_at", stamp)
     tables["recent_activity"] = rc.ordered_activity(rc.recent_transfers(recent_source, RECENT_TRANSFERS))
     tables["recent_users"] = rc.recent_users(recent_source, RECENT_USERS)
     return tables
 
 
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows from a folder of their own, so that their several readers don't work them out again."""
+    folder = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def refresh_snapshots(spark: SparkSession, history: DataFrame, folder: str | None = None,
                       processed_at: dt.datetime | None = None) -> SnapshotStore:
     """Recompute every snapshot table from ``history`` and commit them as one version."""
