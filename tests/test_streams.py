@@ -22,7 +22,7 @@ from txmetrics.sources.tables import read_history, read_raw_records
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs, layers
-from txmetrics.streaming.refresh import repair_snapshots
+from txmetrics.streaming.refresh import refresh_snapshots, repair_snapshots
 
 
 def _rows(df):
@@ -350,3 +350,10 @@ def test_layers_store_equal_windows_as_one_row(spark):
     snapshots.build(HistoryTable(spark, f"{root}/history", base=f"{root}/base"))
     assert spark.read.parquet(f"{root}/snapshots/{snapshots._state()['base']}/windowed_7d").count() == 2
     assert snapshots.read("windowed_7d").count() == 2 * 168
+
+
+def test_refreshed_snapshots_store_equal_windows_as_one_row(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = refresh_snapshots(spark, _one_transfer(spark), root)
+    assert spark.read.parquet(f"{root}/v=0/windowed_7d").count() == 2
+    assert store.read("windowed_7d").count() == 2 * 168

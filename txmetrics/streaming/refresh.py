@@ -109,9 +109,8 @@ def dashboard_views(store: SnapshotStore, as_of: dt.datetime | None = None) -> d
     ).join(F.broadcast(users.select("user_id")), "user_id", "left_semi")
     panels = {}
     for label in WINDOW_SPECS:
-        windows = dedupe_windows(store.read(f"windowed_{label}", version=version)).join(
-            F.broadcast(users.select("user_id")), "user_id", "left_semi"
-        )
+        shown_windows = store.read(f"windowed_{label}", version=version).join(F.broadcast(users.select("user_id")), "user_id", "left_semi")
+        windows = dedupe_windows(shown_windows)
         latest = windows.groupBy("user_id", "direction").agg(
             F.max_by(F.struct("tx_count", "total_amount", "distinct_counterparties"), F.col("window_end")).alias("w")
         )
