@@ -70,8 +70,9 @@ def repair_snapshots(store: SnapshotStore, repaired: DataFrame) -> DataFrame:
     The comparison with the old lifetime table is stored with the new tables
     as ``repairs``, and all of them become visible together.
     """
-    old = store.read("lifetime")
+    old, repaired = store.read("lifetime"), _written(repaired, "repaired")
     tables = snapshot_tables(repaired, repaired, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    tables["lifetime"] = _written(tables["lifetime"], "lifetime")
     key = ["user_id", "direction"]
     stored, now = (t.select(*key, F.col("tx_count").alias(f"{name}_count"), F.col("total_amount").alias(f"{name}_total")) for name, t in (("stored", old), ("repaired", tables["lifetime"])))
     changed = stored.join(now, key).where("stored_count <> repaired_count")
