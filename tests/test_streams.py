@@ -81,6 +81,7 @@ def test_raw_landing_reads_a_topic_stored_as_a_folder(spark, data_root):
     "stream_recent_tables",
     "stream_fraud_alerts",
     "stream_lifetime",
+    "stream_sliding_3h_watermarked",
 ])
 def test_a_topic_in_a_folder_gives_what_one_file_gives(spark, data_root, job):
     tables, text = f"{data_root}/sf0.001", lambda df: sorted(str(tuple(r)) for r in df.collect())
