@@ -350,7 +350,11 @@ def test_layers_store_equal_windows_as_one_row(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _one_transfer(spark).write.parquet(f"{root}/base")
     snapshots = layers.LayeredSnapshots(spark, f"{root}/snapshots")
-    snapshots.build(HistoryTable(spark, f"{root}/history", base=f"{root}/base"))
+    history = HistoryTable(spark, f"{root}/history", base=f"{root}/base")
+    # An entry as older releases wrote it: its windows lie one by one, so a new base has to replace them.
+    snapshots.manifest.commit(1, {"base": "old", "layers": [], "recent": "old", "load": 0, "buckets": 1})
+    assert snapshots.latest_version() is None
+    assert snapshots.catch_up(history) and snapshots.latest_version() == 2
     assert spark.read.parquet(f"{root}/snapshots/{snapshots._state()['base']}/windowed_7d").count() == 2
     assert snapshots.read("windowed_7d").count() == 2 * 168
 
