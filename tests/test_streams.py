@@ -297,6 +297,27 @@ def test_ledger_replay_matches_a_sequential_walk(spark, sf001):
         assert sorted(got[k]) == sorted(expected[k]), k
 
 
+def test_ledger_replay_takes_few_rounds_for_one_account_with_many_refusals(spark):
+    """A made-up shop that earns 5 and pays 6 in turn, so that each refusal decides what it can pay next."""
+    from txmetrics.operators.replay import ledger_replay
+
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"{i:03d}", *(("shop", "supplier", 6.0) if i % 2 else ("customer", "shop", 5.0)), start + dt.timedelta(minutes=i)) for i in range(120)]
+    transfers = spark.createDataFrame(rows, "tx_id string, send_id string, receive_id string, amount double, event_time timestamp")
+    accounts = spark.createDataFrame([("customer", 1000.0)], "user_id string, opening_balance double")
+    spark.sparkContext.setJobGroup("replay", "ledger replay")
+    got = sorted(ledger_replay(spark, transfers, accounts, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect())
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("replay"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    balance, expected = 0, []
+    for i in range(120):
+        accepted = i % 2 == 0 or balance >= 6
+        balance += (-6 if i % 2 else 5) * accepted
+        expected.append((accepted, balance))
+    assert [(r.accepted, r.sender_balance_after if r.send_id == "shop" else r.receiver_balance_after) for r in got] == expected
+    assert jobs < 40
+
+
 def test_each_alert_is_written_once_with_what_was_known_before(spark, data_root):
     tables, root = f"{data_root}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp")
     history, source = read_history(spark, tables), _split_topic(spark, tables)
