@@ -119,6 +119,26 @@ def test_usual_license_notices(license, notice):
     assert [(n.license, text[n.start : n.end]) for n in licenses.Scanner().notices(text)] == [(license, notice)]
 
 
+def test_a_full_text_is_found_after_many_of_its_words():
+    # Made-up words; seven long ones from its middle also stand shortly before the text.
+    template = [f"{'longer' if 125 <= j < 132 else 'w'}{j}x" for j in range(600)]
+    text = [f"other{i}" for i in range(135)] + template[125:132] + [f"more{i}" for i in range(7)] + template
+    found = licenses.Scanner({"X": (" ".join(template),)}).notices(" ".join(text))
+    assert [(n.license, n.coverage) for n in found] == [("X", 1.0)]
+
+
+def test_common_words_is_the_longest_common_subsequence():
+    rng = random.Random(5)
+    for _ in range(50):
+        text, template = ([rng.choice("abcd") for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        table = [[0] * (len(template) + 1) for _ in range(len(text) + 1)]
+        for i, a in enumerate(text):
+            for j, b in enumerate(template):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        held = licenses.common_words(text, template)
+        assert table == [[(bits & (1 << k) - 1).bit_count() for k in range(len(template) + 1)] for bits in held]
+
+
 def test_full_license_texts_are_found_whole():
     scanner = licenses.Scanner()
     for name, texts in licenses.TEMPLATES.items():

@@ -30,8 +30,6 @@ WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 #: Templates of at least so many words are full texts: once found, a stretch is not searched for them again.
 FULL_TEXT_WORDS = 60
-#: How many words a full text is aligned from at about the same place; further ones lead to the same alignment.
-TRIES = 4
 
 
 def _templates() -> dict[str, tuple[str, ...]]:
@@ -95,6 +93,38 @@ def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def common_words(text: list[str], template: list[str]) -> list[int]:
+    """How much of the template each beginning of the text can hold in order, as bits.
+
+    Of the lowest k bits of number i, as many are set as the longest common
+    subsequence of the text's first i words and the template's first k has words.
+    """
+    places: dict[str, int] = {}
+    for j, word in enumerate(template):
+        places[word] = places.get(word, 0) | 1 << j
+    whole = (1 << len(template)) - 1
+    free, held = whole, [0]
+    for word in text:
+        if word in places:
+            met = free & places[word]
+            free = (free + met | free - met) & whole
+        held.append(whole ^ free)
+    return held
+
+
+class Reach:
+    """The most words of a template that any alignment within a stretch of text can have."""
+
+    def __init__(self, text: list[str], start: int, template: list[str]):
+        self.start, self.size = start, len(template)
+        self.before, self.after = common_words(text, template), common_words(text[::-1], template[::-1])[::-1]
+
+    def through(self, i: int, j: int) -> int:
+        """With word ``i`` of the whole text on word ``j`` of the template."""
+        before, after = self.before[i - self.start], self.after[i - self.start]
+        return (before & (1 << j) - 1).bit_count() + (after & (1 << self.size - j) - 1).bit_count()
+
+
 @dataclass(frozen=True)
 class Notice:
     license: str
@@ -134,13 +164,20 @@ class Scanner:
         places = sorted((again, i, t, j) for i, word in enumerate(plain) for t, j, again in self.keys.get(word, ()) if t in possible)
         found: dict[tuple[int, int, int], tuple] = {}
         full: dict[int, list[tuple[int, int]]] = {}
-        tries: Counter = Counter()
+        reaches: dict[tuple[int, int], Reach] = {}
         for _, i, t, j in places:
             name, template = self.templates[t]
             slack = len(template) // 2
             if len(template) >= FULL_TEXT_WORDS:
-                tries[t, (i - j) // (slack // 2)] += 1
-                if tries[t, (i - j) // (slack // 2)] > TRIES or any(a <= i <= b for a, b in full.get(t, ())):
+                if any(a <= i <= b for a, b in full.get(t, ())):
+                    continue
+                # Words at about the same place share a stretch, which tells what no alignment from them can exceed.
+                step = slack // 2
+                place = (i - j) // step
+                if (t, place) not in reaches:
+                    start = max(0, place * step - slack)
+                    reaches[t, place] = Reach(plain[start:max(0, (place + 1) * step + len(template) + slack)], start, template)
+                if reaches[t, place].through(i, j) < self._needed(template):
                     continue
             # Both parts are aligned from the key on, so the notice may hold up to half as many further words.
             left, right = max(0, i - j - slack), min(len(plain), i + len(template) - j + slack)
