@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from txmetrics.plans import activity, metrics, profiles
+from txmetrics.plans import activity, metrics, profiles, streams
 
 
 def _plan(df) -> str:
@@ -23,6 +23,12 @@ def test_windows_stay_in_the_jvm_and_scan_the_history_once(spark, sf001):
     assert "msg_entity" not in read and "tx_id" not in read
 
 
+def test_revised_windows_are_told_before_windows_get_rows(spark, sf001):
+    plan = _plan(streams.late_window_revision(spark, sf001))
+    # Comparing two window tables would join them row by row.
+    assert "Join" not in plan and plan.count("Scan parquet") == 4
+
+
 def test_top_k_is_not_a_full_sort(spark, sf001):
     plan = _plan(activity.recent_activity(spark, sf001))
     assert "TakeOrderedAndProject" in plan

@@ -235,6 +235,7 @@ def test_late_window_revision_matches_full_recomputation(spark, sf001):
                          [*key, "tx_count", "total_amount", "distinct_counterparties"], "left_anti").select(*after.columns)
     got = streams.late_window_revision(spark, sf001)
     assert _rows(got.drop("was_present")) == _rows(changed)
+    assert _rows(got.where("was_present").select(*key)) == _rows(changed.select(*key).join(before.select(*key), key, "left_semi"))
 
 
 def test_watermark_drops_events_only_from_closed_windows(spark):
