@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from txmetrics.functions.schema import RAW_RECORD_SCHEMA, TRANSFER_SCHEMA, WINDO
 from txmetrics.operators import wire
 from txmetrics.operators.legs import metric_legs
 from txmetrics.operators.lifetime import lifetime_metrics
-from txmetrics.operators.windows import sliding_metrics
+from txmetrics.operators.windows import runs_from_panes, sliding_metrics
 from txmetrics.plans import streams, wire as wire_jobs
 from txmetrics.sources.history import HistoryTable
 from txmetrics.sources.snapshots import SnapshotStore
@@ -386,3 +387,24 @@ def test_refreshed_snapshots_store_equal_windows_as_one_row(spark):
     store = refresh_snapshots(spark, _one_transfer(spark), root)
     assert spark.read.parquet(f"{root}/v=0/windowed_7d").count() == 2
     assert store.read("windowed_7d").count() == 2 * 168
+
+
+def test_windows_of_stored_panes_take_three_shuffles(spark):
+    """Two half hours of one slide are two rows of one pane, which nothing needs to merge first."""
+    schema = "user_id string, direction string, counterparty_id string, pane long, tx_count long, total_cents long"
+    panes = spark.createDataFrame([("a", "sent", "b", 0, 1, 100), ("a", "sent", "b", 1, 1, 200), ("a", "sent", "c", 336, 1, 5)], schema)
+    runs = runs_from_panes(panes, 1800, WINDOW_SPECS["7d"])
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    # One pane enters the windows just as the other leaves them.
+    assert _rows(runs) == [("a", "sent", -167, 0, 2, 300, 1), ("a", "sent", 1, 168, 1, 5, 1)]
+
+
+def test_tables_of_many_transfers_are_written_one_at_a_time(spark, monkeypatch):
+    writers = []
+    monkeypatch.setattr(layers, "MANY_TRANSFERS", 0)
+    monkeypatch.setattr(layers, "ThreadPoolExecutor", lambda n: writers.append(n) or ThreadPoolExecutor(n))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _one_transfer(spark).write.parquet(f"{root}/base")
+    snapshots = layers.LayeredSnapshots(spark, f"{root}/snapshots")
+    snapshots.build(HistoryTable(spark, f"{root}/history", base=f"{root}/base"))
+    assert set(writers) == {1} and snapshots.read("windowed_7d").count() == 336
