@@ -23,6 +23,7 @@ from txmetrics.sources.tables import read_history, read_raw_records
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming import incremental as inc
 from txmetrics.streaming import jobs, layers
+from txmetrics.streaming.latency import processor_latency
 from txmetrics.streaming.refresh import refresh_snapshots, repair_snapshots
 
 
@@ -363,6 +364,12 @@ def test_batch_times_are_measured_for_growing_histories(spark, data_root):
     assert all(0 < r.processing_ms <= r.batch_ms for r in found)
 
 
+def test_a_measured_run_leaves_nothing_stored(spark, data_root):
+    tables, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    measured = processor_latency(spark, TopicSource.from_tables(tables), read_history(spark, tables), root, shares=(1.0,))
+    assert measured.count() > 0 and not list(Path(root).iterdir())
+
+
 def _one_transfer(spark):
     """A made-up transfer, which lies in 168 windows of 7 days for either party."""
     values = ["x", "app", "x", "x", "a", "b", 1.0, "", "transfer", "1", dt.datetime(2024, 1, 1)]

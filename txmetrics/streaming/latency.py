@@ -9,9 +9,12 @@ needs compacting; where they don't, only the fixed cost of a batch counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.sources.manifest import Manifest
 from txmetrics.sources.topic import TopicSource
 from txmetrics.streaming.jobs import start_processor
 
@@ -31,11 +34,13 @@ def processor_latency(spark: SparkSession, source: TopicSource, history: DataFra
     ``history_rows`` were stored before the run, ``batch_ms`` is the whole
     batch with planning and checkpointing, and ``processing_ms`` the part that
     loads the history and updates the snapshots.  Spark keeps the progress of
-    the last ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    the last ``spark.sql.streaming.numRecentProgressUpdates`` batches.  What a
+    run stored is removed once it is measured, so that only one run's tables
+    take up room at a time.
     """
     measured = []
     for number, share in enumerate(shares):
-        folder = f"{root}/run-{number}"
+        folder = f"{root}/run-{number}-{uuid.uuid4().hex[:12]}"
         _as_it_stood(history, share).write.parquet(f"{folder}/base")
         rows = spark.read.schema(history.schema).parquet(f"{folder}/base").count()
         query = start_processor(spark, source, f"{folder}/processor", base_history=f"{folder}/base")
@@ -44,4 +49,5 @@ def processor_latency(spark: SparkSession, source: TopicSource, history: DataFra
             # Without new records there is no batch to time.
             if "addBatch" in spent:
                 measured.append((rows, progress.batchId, progress.numInputRows, spent["triggerExecution"], spent["addBatch"]))
+        Manifest(spark, folder).remove(folder)
     return spark.createDataFrame(measured, LATENCY_SCHEMA)
